@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.functions.dates import flexible_date
+from tollgate.functions.jsontext import is_json_object
 
 # Fields of a price request payload, in the order clients send them.
 REQUEST_FIELDS = ("date", "tmv", "category_grouped", "demand_supply_ratio", "supply", "price")
@@ -27,11 +28,6 @@ RAW_REQUEST_SCHEMA = T.StructType([
 ])
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (and nothing after its closing brace)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*$"), F.lit(False))
-
-
 def parse_requests(raw: DataFrame) -> DataFrame:
     """Typed request fields next to ``request_id`` and ``body``.
 
