@@ -253,3 +253,52 @@ SELECT cal.week_end, count(wk.week_end) AS n_booked, coalesce(sum(wk.host_revenu
        coalesce(sum(wk.recommended_price), 0) AS repriced_revenue
 FROM cal LEFT JOIN (SELECT * FROM wk WHERE is_booked = 1) wk USING (week_end) GROUP BY cal.week_end
 """
+
+_REQUESTS = r"""
+WITH r AS (SELECT DISTINCT request_id, body FROM price_requests),
+p AS (SELECT request_id, body, CASE WHEN json_valid(body)
+             THEN json_type(body) = 'OBJECT' AND regexp_matches(body, '}\s*$') ELSE false END AS is_object FROM r),
+f AS (SELECT request_id, body, is_object,
+             CASE WHEN is_object THEN json_extract_string(body, '$.date') END AS d,
+             CASE WHEN is_object THEN TRY_CAST(json_extract_string(body, '$.tmv') AS DOUBLE) END AS tmv,
+             CASE WHEN is_object THEN json_extract_string(body, '$.category_grouped') END AS category_grouped,
+             CASE WHEN is_object THEN TRY_CAST(json_extract_string(body, '$.demand_supply_ratio') AS DOUBLE) END AS demand,
+             CASE WHEN is_object THEN TRY_CAST(json_extract_string(body, '$.supply') AS DOUBLE) END AS supply,
+             CASE WHEN is_object THEN TRY_CAST(json_extract_string(body, '$.price') AS DOUBLE) END AS listed
+      FROM p),
+g AS (SELECT *, CASE WHEN regexp_matches(d, '^\d{4}-\d{1,2}-\d{1,2}$')
+                     THEN CAST(try_strptime(d, '%Y-%m-%d') AS DATE) END AS rental_date FROM f),
+v AS (SELECT *, is_object AND rental_date IS NOT NULL AND demand IS NOT NULL AND supply IS NOT NULL
+                AND demand >= 0 AND supply >= 0 AS valid FROM g),
+q AS (SELECT *,
+        CASE WHEN NOT valid THEN NULL WHEN demand = 0 THEN 10.0 WHEN supply = 0 THEN 150.0
+             ELSE round_even(round_even(least(greatest(55 * sqrt(demand / supply), 10), 150), 9), 0) END AS price,
+        CASE WHEN NOT valid THEN NULL WHEN demand = 0 THEN true WHEN supply = 0 THEN false
+             ELSE 55 * sqrt(demand / supply) <= 150 END AS feasible,
+        CASE WHEN NOT is_object THEN 'bad_json' WHEN rental_date IS NULL THEN 'bad_date'
+             WHEN demand IS NULL OR supply IS NULL THEN 'missing_input'
+             WHEN demand < 0 OR supply < 0 THEN 'negative_input' END AS reason
+      FROM v)
+"""
+
+PRICE_REQUEST_BATCH_SQL = _REQUESTS + "SELECT request_id, valid, price, feasible FROM q"
+
+BAD_PRICE_REQUESTS_SQL = _REQUESTS + "SELECT request_id, reason, body FROM q WHERE NOT valid"
+
+REQUEST_FEATURES_SQL = _REQUESTS + """
+SELECT request_id, CAST(day(rental_date) AS INTEGER) AS day, CAST(weekofyear(rental_date) AS INTEGER) AS week,
+       CAST(month(rental_date) AS INTEGER) AS month, tmv, category_grouped, demand, supply FROM q
+"""
+
+PRICED_REQUEST_FEATURES_SQL = _REQUESTS + """
+SELECT request_id, CAST(day(rental_date) AS INTEGER) AS day, CAST(weekofyear(rental_date) AS INTEGER) AS week,
+       CAST(month(rental_date) AS INTEGER) AS month, tmv, category_grouped, demand, supply, listed AS price
+FROM q WHERE listed IS NOT NULL
+"""
+
+RECOMMENDED_PRICE_SUMMARY_BY_CATEGORY_SQL = _REQUESTS + """
+SELECT lower(trim(category_grouped)) AS category, count(*) AS n_requests,
+       count(*) FILTER (WHERE NOT feasible) AS n_infeasible, avg(price) AS mean_price, min(price) AS min_price,
+       quantile_cont(price, 0.5) AS median_price, max(price) AS max_price
+FROM q WHERE valid GROUP BY 1
+"""
