@@ -236,9 +236,9 @@ _DUCK_TYPES = {"bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR", "boo
 
 PARSED_TRANSACTIONS_SQL = (
     "SELECT line_id, "
-    + ", ".join(f"TRY_CAST(nullif(json_extract_string(value, '$.{name}'), '') AS {_DUCK_TYPES[kind]}) AS {name}"
-                for name, kind in feed.FEED_FIELDS)
-    + f" FROM account_txn_lines WHERE {_IS_OBJECT_SQL}"
+    + ", ".join(f"TRY_CAST(nullif(CASE WHEN o THEN json_extract_string(value, '$.{name}') END, '') "
+                f"AS {_DUCK_TYPES[kind]}) AS {name}" for name, kind in feed.FEED_FIELDS)
+    + f" FROM (SELECT line_id, value, {_IS_OBJECT_SQL} AS o FROM account_txn_lines) WHERE o"
 )
 
 _P = f"WITH p AS ({PARSED_TRANSACTIONS_SQL})\n"
