@@ -234,10 +234,16 @@ _IS_OBJECT_SQL = ("CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT'
 _DUCK_TYPES = {"bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR", "boolean": "BOOLEAN",
                "timestamp_ntz": "TIMESTAMP"}
 
+def _duck_field(name: str, kind: str) -> str:
+    text = f"nullif(CASE WHEN o THEN json_extract_string(value, '$.{name}') END, '')"
+    if kind == "boolean":
+        return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END AS {name}"
+    return f"TRY_CAST({text} AS {_DUCK_TYPES[kind]}) AS {name}"
+
+
 PARSED_TRANSACTIONS_SQL = (
     "SELECT line_id, "
-    + ", ".join(f"TRY_CAST(nullif(CASE WHEN o THEN json_extract_string(value, '$.{name}') END, '') "
-                f"AS {_DUCK_TYPES[kind]}) AS {name}" for name, kind in feed.FEED_FIELDS)
+    + ", ".join(_duck_field(name, kind) for name, kind in feed.FEED_FIELDS)
     + f" FROM (SELECT line_id, value, {_IS_OBJECT_SQL} AS o FROM account_txn_lines) WHERE o"
 )
 

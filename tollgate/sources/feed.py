@@ -73,11 +73,18 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def typed_from_text(staged: DataFrame, struct_col: str = "_p") -> DataFrame:
-    """Cast the text struct to the declared types; ``""`` and unreadable values give null."""
+    """Cast the text struct to the declared types; ``""`` and unreadable values give null.
+
+    Booleans accept only ``true`` and ``false`` (a cast would also read ``yes`` or ``1``).
+    """
     cols = [F.col("line_id")]
     for name, kind in FEED_FIELDS:
         text = F.nullif(F.col(struct_col)[name], F.lit(""))
-        cols.append(text.try_cast(kind).alias(name))
+        if kind == "boolean":
+            value = F.when(F.lower(text) == "true", F.lit(True)).when(F.lower(text) == "false", F.lit(False))
+        else:
+            value = text.try_cast(kind)
+        cols.append(value.alias(name))
     return staged.select(*cols)
 
 
