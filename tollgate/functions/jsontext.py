@@ -12,4 +12,5 @@ def is_json_object(text: Column) -> Column:
     ``json_object_keys`` is null for invalid JSON and for JSON that is not an object;
     the trailing-brace test rejects a valid object followed by other text.
     """
-    return F.coalesce(F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*$"), F.lit(False))
+    closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    return F.coalesce(F.json_object_keys(text).isNotNull() & closed, F.lit(False))

@@ -17,9 +17,9 @@ from pyspark.sql import types as T
 
 from tollgate.functions.dates import weekday_monday0
 from tollgate.operators import profile
-from tollgate.session import new_output_dir
+from tollgate.session import new_output_dir, shared_dir
 from tollgate.sources import feed
-from tollgate.sources.tables import ACCOUNT_TXN_LINES, read_table, write_table
+from tollgate.sources.tables import ACCOUNT_TXN_LINES, read_table, spread, write_table
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ MONEY_COLUMNS = ("creditLimit", "transactionAmount", "currentBalance")
 
 
 def lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, ACCOUNT_TXN_LINES)
+    return spread(read_table(spark, data_dir, ACCOUNT_TXN_LINES))
 
 
 def parsed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +145,11 @@ def clean(df: DataFrame) -> DataFrame:
 
 
 def cleaned_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean(profile.drop_all_null_columns(parsed_transactions(spark, data_dir)))
+    """Cleaned transactions.  The typed table is checkpointed to the shared folder first,
+    so the JSON is parsed once for both the null-column scan and the cleaning."""
+    shared_dir(spark)
+    typed = parsed_transactions(spark, data_dir).checkpoint(eager=True)
+    return clean(profile.drop_all_null_columns(typed))
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
