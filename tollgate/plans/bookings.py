@@ -1,7 +1,7 @@
 """Booking analytics over the vehicle booking history.
 
 Every job starts from ``prepared_bookings``: one row per vehicle-day (repeated rows
-dropped by a hash aggregation on ``vehicle_id, date``), the date parsed, the category
+dropped by a hash aggregation over just the columns the job reads), the date parsed, the category
 trimmed and lower-cased and ``host_revenue = price * is_booked`` added.  The jobs are
 single-key aggregations (partial aggregation on every task, one shuffle of partial
 results), top-k sorts, and weekly buckets over a generated calendar.
@@ -9,6 +9,8 @@ results), top-k sorts, and weekly buckets over a generated calendar.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,22 +27,38 @@ def normalise_category(c):
     return F.lower(F.trim(c))
 
 
-def prepared_bookings(raw: DataFrame) -> DataFrame:
-    """One row per (vehicle_id, date), ready for analysis."""
-    dedup = raw.dropDuplicates(["vehicle_id", "date"])
-    return dedup.select(
-        F.col("vehicle_id").cast("bigint").alias("vehicle_id"),
-        F.to_date("date").alias("date"),
-        F.col("tmv").cast("double").alias("tmv"),
-        normalise_category(F.col("category_grouped")).alias("category"),
-        F.col("demand_supply_ratio").cast("double").alias("demand_supply_ratio"),
-        F.col("price").cast("double").alias("price"),
-        F.col("is_booked").cast("int").alias("is_booked"),
-        (F.col("price") * F.col("is_booked")).cast("double").alias("host_revenue"))
+# Raw columns each prepared column is computed from.
+_RAW_SOURCES = {"vehicle_id": ("vehicle_id",), "date": ("date",), "tmv": ("tmv",),
+                "category": ("category_grouped",), "demand_supply_ratio": ("demand_supply_ratio",),
+                "price": ("price",), "is_booked": ("is_booked",), "host_revenue": ("price", "is_booked")}
+
 
+def prepared_bookings(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per (vehicle_id, date), ready for analysis.
 
-def load_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepared_bookings(read_table(spark, data_dir, BOOKING_HISTORY))
+    Rows sharing ``vehicle_id`` and ``date`` are identical copies, so ``distinct`` over
+    the raw columns a job needs removes them: a hash aggregation on those columns that
+    also lets the scan read only them.  ``columns`` picks the prepared columns wanted
+    (the key is always included).
+    """
+    wanted = [c for c in BOOKING_COLUMNS if columns is None or c in columns or c in ("vehicle_id", "date")]
+    raw_cols = list(dict.fromkeys(r for c in wanted for r in _RAW_SOURCES[c]))
+    dedup = raw.select(*raw_cols).distinct()
+    exprs = {
+        "vehicle_id": F.col("vehicle_id").cast("bigint"),
+        "date": F.to_date("date"),
+        "tmv": F.col("tmv").cast("double"),
+        "category": normalise_category(F.col("category_grouped")),
+        "demand_supply_ratio": F.col("demand_supply_ratio").cast("double"),
+        "price": F.col("price").cast("double"),
+        "is_booked": F.col("is_booked").cast("int"),
+        "host_revenue": (F.col("price") * F.col("is_booked")).cast("double"),
+    }
+    return dedup.select(*[exprs[c].alias(c) for c in wanted])
+
+
+def load_bookings(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    return prepared_bookings(read_table(spark, data_dir, BOOKING_HISTORY), columns)
 
 
 def prepare_bookings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,7 +81,8 @@ def category_stats_of(bookings: DataFrame) -> DataFrame:
 
 def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean listed price, mean demand ratio and booking rate per category."""
-    return category_stats_of(load_bookings(spark, data_dir))
+    cols = ["category", "price", "demand_supply_ratio", "is_booked"]
+    return category_stats_of(load_bookings(spark, data_dir, cols))
 
 
 def demand_curve_of(bookings: DataFrame) -> DataFrame:
@@ -74,7 +93,7 @@ def demand_curve_of(bookings: DataFrame) -> DataFrame:
 
 def demand_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total bookings at each distinct listed price."""
-    return demand_curve_of(load_bookings(spark, data_dir))
+    return demand_curve_of(load_bookings(spark, data_dir, ["price", "is_booked"]))
 
 
 def demand_curve_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,13 +112,13 @@ def revenue_by_vehicle_of(bookings: DataFrame) -> DataFrame:
 
 def revenue_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total host revenue per vehicle, vehicles never booked included at 0."""
-    return revenue_by_vehicle_of(load_bookings(spark, data_dir))
+    return revenue_by_vehicle_of(load_bookings(spark, data_dir, ["host_revenue", "is_booked"]))
 
 
 def weekly_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings and summed demand ratio per Monday-Sunday week, empty weeks as 0."""
     out = calendar.weekly(
-        load_bookings(spark, data_dir), "date",
+        load_bookings(spark, data_dir, ["is_booked", "demand_supply_ratio"]), "date",
         [F.sum("is_booked").cast("bigint").alias("bookings"),
          F.sum("demand_supply_ratio").alias("demand_supply_ratio_sum")],
         zero_fill=["bookings", "demand_supply_ratio_sum"])
@@ -108,14 +127,14 @@ def weekly_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean listed price per week, null for weeks without rows."""
-    out = calendar.weekly(load_bookings(spark, data_dir), "date", [F.avg("price").alias("mean_price")])
+    out = calendar.weekly(load_bookings(spark, data_dir, ["price"]), "date", [F.avg("price").alias("mean_price")])
     return out.select("week_end", "mean_price")
 
 
 def weekly_bookings_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly bookings and demand ratio per category, over each category's own range."""
     out = calendar.weekly(
-        load_bookings(spark, data_dir), "date",
+        load_bookings(spark, data_dir, ["category", "is_booked", "demand_supply_ratio"]), "date",
         [F.sum("is_booked").cast("bigint").alias("bookings"),
          F.sum("demand_supply_ratio").alias("demand_supply_ratio_sum")],
         group_cols=["category"], zero_fill=["bookings", "demand_supply_ratio_sum"])
@@ -141,7 +160,7 @@ def vehicle_profile_of(bookings: DataFrame) -> DataFrame:
 
 def vehicle_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vehicle, statistics of its listed price and of its demand-supply ratio."""
-    return vehicle_profile_of(load_bookings(spark, data_dir))
+    return vehicle_profile_of(load_bookings(spark, data_dir, ["price", "demand_supply_ratio"]))
 
 
 def booking_head(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -151,7 +170,7 @@ def booking_head(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 def top_categories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The categories with the most vehicle-days."""
-    counts = load_bookings(spark, data_dir).groupBy("category").agg(F.count(F.lit(1)).alias("n_days"))
+    counts = load_bookings(spark, data_dir, ["category"]).groupBy("category").agg(F.count(F.lit(1)).alias("n_days"))
     top = ranking.top_k(counts, k, [F.desc("n_days"), F.asc("category")])
     return top.select("rank", "category", "n_days")
 
@@ -167,18 +186,20 @@ def top_vehicles_of(bookings: DataFrame, k: int = 10) -> DataFrame:
 
 def top_vehicles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The vehicles with the most listed days."""
-    return top_vehicles_of(load_bookings(spark, data_dir), k)
+    return top_vehicles_of(load_bookings(spark, data_dir, []), k)
+
+
+_DESCRIBED = ["tmv", "demand_supply_ratio", "price", "is_booked"]
 
 
 def describe_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of market value, demand ratio, price and booking flag."""
-    return profile.describe(load_bookings(spark, data_dir),
-                            ["tmv", "demand_supply_ratio", "price", "is_booked"])
+    return profile.describe(load_bookings(spark, data_dir, _DESCRIBED), _DESCRIBED)
 
 
 def booking_rate_by_price_bin(spark: SparkSession, data_dir: str, width: float = 10.0) -> DataFrame:
     """Booking rate per listed-price band ``[bin_lower, bin_lower + width)``."""
-    b = load_bookings(spark, data_dir).where(F.col("price").isNotNull())
+    b = load_bookings(spark, data_dir, ["price", "is_booked", "demand_supply_ratio"]).where(F.col("price").isNotNull())
     lower = (F.lit(width) * F.floor(F.col("price") / F.lit(width))).cast("double")
     return (b.groupBy(lower.alias("bin_lower"))
             .agg(F.count(F.lit(1)).alias("n_days"), F.sum("is_booked").cast("bigint").alias("n_booked"),
@@ -190,7 +211,8 @@ def booking_rate_by_price_bin(spark: SparkSession, data_dir: str, width: float =
 
 def approx_booking_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of price, demand ratio and market value from bounded sketches."""
-    long = profile.to_long(load_bookings(spark, data_dir), ["price", "demand_supply_ratio", "tmv"])
+    cols = ["price", "demand_supply_ratio", "tmv"]
+    long = profile.to_long(load_bookings(spark, data_dir, cols), cols)
     return quantiles.approx_quantiles(long, ["column_name"], "value", profile.QUARTILES).select(
         "column_name", "p", "n", "value")
 
@@ -203,7 +225,7 @@ def revenue_ranking_of(bookings: DataFrame) -> DataFrame:
 
 def revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All vehicles ranked from lowest to highest revenue."""
-    return revenue_ranking_of(load_bookings(spark, data_dir))
+    return revenue_ranking_of(load_bookings(spark, data_dir, ["host_revenue", "is_booked"]))
 
 
 def vehicle_category_of(bookings: DataFrame) -> DataFrame:
@@ -212,12 +234,12 @@ def vehicle_category_of(bookings: DataFrame) -> DataFrame:
 
 def vehicle_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's category on its first listed day."""
-    return vehicle_category_of(load_bookings(spark, data_dir))
+    return vehicle_category_of(load_bookings(spark, data_dir, ["category"]))
 
 
 def vehicle_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily price and demand ratio of the most-listed vehicle, in date order."""
-    bookings = load_bookings(spark, data_dir)
+    bookings = load_bookings(spark, data_dir, ["price", "demand_supply_ratio"])
     leader = top_vehicles_of(bookings, 1).select("vehicle_id")
     rows = bookings.join(F.broadcast(leader), "vehicle_id")
     seq = F.row_number().over(Window.partitionBy("vehicle_id").orderBy("date")).cast("int")
@@ -226,7 +248,8 @@ def vehicle_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earner_extremes_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category, revenue and price/ratio spread of the lowest and highest earner."""
-    bookings = load_bookings(spark, data_dir)
+    bookings = load_bookings(spark, data_dir, ["category", "price", "demand_supply_ratio", "host_revenue",
+                                               "is_booked"])
     revenue = revenue_by_vehicle_of(bookings)
     order = F.struct("revenue", "vehicle_id")
     ends = revenue.agg(F.min_by("vehicle_id", order).alias("lowest"),

@@ -19,6 +19,7 @@ from tollgate.sources import requests as R
 from tollgate.sources.tables import PRICE_REQUESTS, read_table, spread, write_table
 
 ASSUMED_SUPPLY = 30.0
+REPRICE_COLUMNS = ["category", "price", "demand_supply_ratio"]
 
 
 # ---------------------------------------------------------------------------
@@ -31,12 +32,12 @@ def elastic_demand_of(bookings: DataFrame) -> DataFrame:
 
 def elastic_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modelled demand at each vehicle-day's listed price."""
-    return elastic_demand_of(load_bookings(spark, data_dir))
+    return elastic_demand_of(load_bookings(spark, data_dir, ["demand_supply_ratio", "price"]))
 
 
 def expected_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modelled revenue per vehicle at its listed prices, and the pricing objective."""
-    b = load_bookings(spark, data_dir)
+    b = load_bookings(spark, data_dir, ["demand_supply_ratio", "price"])
     demand = P.elastic_demand(F.col("demand_supply_ratio"), F.col("price"))
     per_day = b.select("vehicle_id", "price", demand.alias("demand"))
     agg = per_day.groupBy("vehicle_id").agg(
@@ -47,7 +48,7 @@ def expected_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supply_slack(spark: SparkSession, data_dir: str, supply: float = ASSUMED_SUPPLY) -> DataFrame:
     """Spare supply at each vehicle-day's listed price and whether that price is feasible."""
-    b = load_bookings(spark, data_dir)
+    b = load_bookings(spark, data_dir, ["demand_supply_ratio", "price"])
     demand = P.elastic_demand(F.col("demand_supply_ratio"), F.col("price"))
     slack = F.lit(supply) - demand
     feasible = F.when(demand.isNotNull(), (slack >= 0) & (F.col("price") >= 0))
@@ -64,7 +65,7 @@ def reprice_booking_history(spark: SparkSession, data_dir: str, output_dir: str
                             supply: float = ASSUMED_SUPPLY) -> DataFrame:
     """Reprice every vehicle-day at an assumed supply; writes and returns the table."""
     path = output_dir or new_output_dir(spark, "repriced_bookings")
-    write_table(repriced_bookings(load_bookings(spark, data_dir), supply), path)
+    write_table(repriced_bookings(load_bookings(spark, data_dir, REPRICE_COLUMNS), supply), path)
     return spark.read.parquet(path)
 
 
@@ -81,12 +82,12 @@ def repriced_vs_listed_by_category_of(repriced: DataFrame) -> DataFrame:
 
 def repriced_vs_listed_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, mean listed price against mean recommended price at supply 30."""
-    return repriced_vs_listed_by_category_of(repriced_bookings(load_bookings(spark, data_dir)))
+    return repriced_vs_listed_by_category_of(repriced_bookings(load_bookings(spark, data_dir, REPRICE_COLUMNS)))
 
 
 def expected_revenue_gain_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vehicle, modelled revenue at recommended prices against listed prices."""
-    b = load_bookings(spark, data_dir)
+    b = load_bookings(spark, data_dir, ["demand_supply_ratio", "price"])
     price, _ = P.recommended_price(F.col("demand_supply_ratio"), F.lit(ASSUMED_SUPPLY))
     rows = b.select("vehicle_id", "demand_supply_ratio", F.col("price").alias("listed_price"),
                     price.alias("recommended_price"))
@@ -106,7 +107,7 @@ def expected_revenue_gain_by_vehicle(spark: SparkSession, data_dir: str) -> Data
 
 def weekly_revenue_at_recommended_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week, actual host revenue beside revenue of the same bookings at recommended prices."""
-    b = load_bookings(spark, data_dir)
+    b = load_bookings(spark, data_dir, ["is_booked", "host_revenue", "demand_supply_ratio"])
     span = calendar.week_span(b, "date")
     price, _ = P.recommended_price(F.col("demand_supply_ratio"), F.lit(ASSUMED_SUPPLY))
     booked = b.where(F.col("is_booked") == 1).select("date", "host_revenue", price.alias("recommended_price"))
