@@ -82,3 +82,18 @@ def test_csv_round_trip(spark):
     assert r["merchantName"] == 'Zwölf, "Markt" #12' and r["cardPresent"] == "True"
     assert r["accountNumber"] == "0012" and r["posEntryMode"] == "05" and r["echoBuffer"] is None
     assert back.where(F.col("walletType") == "device").count() == 1
+
+
+def test_file_sources(spark):
+    from tollgate.sources.files import scan_csv, scan_json_lines
+    from pyspark.sql import types as T
+    folder = tempfile.mkdtemp(prefix="tollgate-files-")
+    spark.createDataFrame([('{"a": 1, "b": "x"}',), ('{"a": 2',)], "value string").coalesce(1).write.text(f"{folder}/j")
+    rows = scan_json_lines(spark, f"{folder}/j", T.StructType([T.StructField("a", T.LongType()),
+                                                               T.StructField("b", T.StringType())])).collect()
+    good = [r for r in rows if r["_corrupt_record"] is None]
+    assert [(r["a"], r["b"]) for r in good] == [(1, "x")] and len(rows) == 2
+    spark.createDataFrame([("1", 'say "hi", ok'), ("2", None)], "k string, t string").coalesce(1) \
+        .write.option("header", True).option("escape", '"').csv(f"{folder}/c")
+    back = {r["k"]: r["t"] for r in scan_csv(spark, f"{folder}/c").collect()}
+    assert back == {1: 'say "hi", ok', 2: None}

@@ -19,6 +19,7 @@ from tollgate.functions.dates import weekday_monday0
 from tollgate.operators import profile
 from tollgate.session import new_output_dir, shared_dir
 from tollgate.sources import feed
+from tollgate.sources.files import scan_csv
 from tollgate.sources.tables import ACCOUNT_TXN_LINES, read_table, spread, write_table
 
 log = logging.getLogger(__name__)
@@ -47,15 +48,13 @@ def parse_transaction_lines(spark: SparkSession, data_dir: str, output_dir: str
     """Typed transactions with the declared schema; bad lines go to a quarantine table.
 
     Writes ``<output>/transactions`` and ``<output>/quarantine`` and returns the typed
-    table as read back.  The feed is classified once and cached for the two writes.
+    table as read back.  Each table is written from its own scan of the feed: scanning
+    the text twice is cheaper than caching the whole raw feed between the writes.
     """
     base = output_dir or new_output_dir(spark, "account_feed")
-    classified = feed.classify_lines(lines_of(spark, data_dir)).persist()
-    try:
-        write_table(feed.parse_lines(classified.drop("is_object")), f"{base}/transactions")
-        write_table(feed.bad_lines(classified.drop("is_object")), f"{base}/quarantine")
-    finally:
-        classified.unpersist()
+    lines = lines_of(spark, data_dir)
+    write_table(feed.parse_lines(lines), f"{base}/transactions")
+    write_table(feed.bad_lines(lines), f"{base}/quarantine")
     return spark.read.schema(feed.typed_schema()).parquet(f"{base}/transactions")
 
 
@@ -206,12 +205,17 @@ def _field_text(field: str) -> Column:
 
 
 def lines_to_csv(lines: DataFrame, path: str) -> tuple[list[str], int]:
-    """Write the object lines as CSV with sorted columns; return columns and skipped count."""
-    fields = sorted(r["field"] for r in feed.field_inventory(lines).select("field").collect())
+    """Write the object lines as CSV with sorted columns; return columns and skipped count.
+
+    One pass counts the keys (and the object lines), one pass writes; the total line
+    count comes from the Parquet footers.
+    """
+    counts = feed.key_counts(lines).collect()
+    fields = sorted(r["field"] for r in counts if r["field"] is not None)
+    objects = sum(r["n_lines"] for r in counts if r["field"] is None)
+    skipped = lines.count() - objects
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    classified = feed.classify_lines(lines)
-    skipped = classified.where(~F.col("is_object")).count()
-    rows = (classified.where("is_object")
+    rows = (feed.classify_lines(lines).where("is_object")
             .select("value", F.from_json("value", schema).alias("_p"))
             .select(*[_field_text(f) for f in fields]))
     (rows.write.mode("errorifexists").option("header", True).option("escape", '"')
@@ -224,9 +228,7 @@ def transaction_lines_to_csv(spark: SparkSession, data_dir: str, output_dir: str
     path = output_dir or new_output_dir(spark, "account_feed_csv")
     fields, skipped = lines_to_csv(lines_of(spark, data_dir), path)
     log.info("wrote %s: %d columns, %d lines skipped", path, len(fields), skipped)
-    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    return (spark.read.schema(schema).option("header", True).option("escape", '"')
-            .option("quote", '"').option("multiLine", True).csv(path))
+    return scan_csv(spark, path, T.StructType([T.StructField(f, T.StringType()) for f in fields]))
 
 
 # ---------------------------------------------------------------------------

@@ -102,17 +102,22 @@ def bad_lines(lines: DataFrame) -> DataFrame:
             .select("line_id", "value", reason.alias("reason")))
 
 
-def field_inventory(lines: DataFrame) -> DataFrame:
-    """Every top-level key of the JSON-object lines, with lines carrying it and their share.
+def key_counts(lines: DataFrame) -> DataFrame:
+    """Lines carrying each top-level key, plus a row with a null key counting object lines.
 
-    One pass: each line contributes its distinct keys plus one null marker, so the
-    marker's count is the number of object lines.  Partial aggregation keeps the shuffle
-    to one row per key per task even though every line carries the same keys.
+    Each object line contributes its distinct keys and one null marker; partial
+    aggregation keeps the shuffle to one row per key per task even though every line
+    carries the same keys.
     """
     keys = F.array_distinct(F.json_object_keys("value"))
     marked = (classify_lines(lines).where("is_object")
               .select(F.explode(F.concat(keys, F.array(F.lit(None).cast("string")))).alias("field")))
-    counts = marked.groupBy("field").agg(F.count(F.lit(1)).alias("n_lines"))
+    return marked.groupBy("field").agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+def field_inventory(lines: DataFrame) -> DataFrame:
+    """Every top-level key of the JSON-object lines, with lines carrying it and their share."""
+    counts = key_counts(lines)
     total = F.max(F.when(F.col("field").isNull(), F.col("n_lines"))).over(Window.partitionBy())
     return (counts.withColumn("share", F.col("n_lines") / total)
             .where(F.col("field").isNotNull()).orderBy("field"))
