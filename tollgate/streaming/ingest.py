@@ -7,9 +7,9 @@ checkpoint, so a stopped query restarted from its checkpoint neither loses nor
 repeats rows.
 
 Price requests: copies and retries of a request must add no row, whenever they arrive,
-so requests are deduplicated on ``request_id`` with streaming state (kept per key in
-the state store, partitioned by key across tasks; no watermark, because a retry may
-come arbitrarily late).  Pricing itself is stateless.
+so requests are deduplicated on ``request_id`` with streaming state (one entry per id in
+a RocksDB state store, partitioned by id across tasks; no watermark, because a retry
+may come arbitrarily late).  Pricing itself is stateless.
 
 Feed lines: one query appends typed transactions, a second query over the same source
 appends quarantined lines; each has its own checkpoint, so each sink is exactly-once.
@@ -53,9 +53,19 @@ def priced_request_stream(requests: DataFrame) -> DataFrame:
     return priced_requests_of(R.parse_requests(distinct)).select("request_id", "valid", "price", "feasible")
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_price_request_stream(spark: SparkSession, paths: StreamPaths, available_now: bool = True,
-                               max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Price request files as they land; returns the running query."""
+                               max_files_per_trigger: int = 1, disk_state: bool = True) -> StreamingQuery:
+    """Price request files as they land; returns the running query.
+
+    With ``disk_state`` the session's streaming state lives in RocksDB on local disk
+    (checkpointed with the query) rather than in executor memory, because the seen
+    request ids grow with the stream.
+    """
+    if disk_state:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     source = _read(spark, paths.source, R.RAW_REQUEST_SCHEMA, max_files_per_trigger)
     return _write(priced_request_stream(source), paths.output, paths.checkpoint, available_now,
                   "priced_requests")
