@@ -1,16 +1,31 @@
-"""Expressions over JSON text."""
+"""Expressions over JSON text.
+
+``parse_object`` parses once with a declared schema plus a corrupt-record field;
+``is_object`` then decides from that same parse whether the text was one JSON object,
+so a line is tokenized a single time for both the test and the field values.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+CORRUPT_RECORD = "_corrupt_record"
+_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_RECORD, "mode": "PERMISSIVE"}
+
 
+def with_corrupt_record(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT_RECORD, T.StringType())])
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object, with nothing after its closing brace.
 
-    ``json_object_keys`` is null for invalid JSON and for JSON that is not an object;
-    the trailing-brace test rejects a valid object followed by other text.
-    """
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """The JSON text parsed with ``schema``; malformed or non-object text fills the corrupt field."""
+    return F.from_json(text, with_corrupt_record(schema), _OPTIONS)
+
+
+def is_object(parsed: Column, text: Column) -> Column:
+    """True when the text was one JSON object, with nothing after its closing brace."""
     closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-    return F.coalesce(F.json_object_keys(text).isNotNull() & closed, F.lit(False))
+    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT_RECORD].isNull() & closed, F.lit(False))
+

@@ -215,8 +215,7 @@ def lines_to_csv(lines: DataFrame, path: str) -> tuple[list[str], int]:
     objects = sum(r["n_lines"] for r in counts if r["field"] is None)
     skipped = lines.count() - objects
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    rows = (feed.classify_lines(lines).where("is_object")
-            .select("value", F.from_json("value", schema).alias("_p"))
+    rows = (feed.objects(lines, schema, keep=("value",))
             .select(*[_field_text(f) for f in fields]))
     (rows.write.mode("errorifexists").option("header", True).option("escape", '"')
      .option("quote", '"').csv(path))

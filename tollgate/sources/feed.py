@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tollgate.functions.jsontext import is_json_object
+from tollgate.functions.jsontext import is_object, parse_object
 
 # The 29 fields of a feed record with their declared types, in the feed's key order.
 FEED_FIELDS = (
@@ -67,9 +67,23 @@ def typed_schema() -> T.StructType:
     return T.StructType(fields)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``is_object`` to the raw ``line_id, value`` rows."""
-    return lines.withColumn("is_object", is_json_object(F.col("value")))
+def objects(lines: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ("line_id",),
+            want_objects: bool = True) -> DataFrame:
+    """Rows of ``keep`` columns plus the parsed struct ``_p``, for object lines only
+    (or, with ``want_objects`` false, for the other lines).
+
+    Each line is parsed once and emitted through a generator of zero or one rows, so
+    filters on the parsed fields stay above the parse instead of being pushed below it
+    with a second copy of the parse.
+    """
+    parsed = parse_object(F.col("value"), schema)
+    row = F.struct(*[F.col(k) for k in keep], parsed.alias("_p"), F.col("value").alias("_text"))
+
+    def wanted(r: Column) -> Column:
+        flag = is_object(r["_p"], r["_text"])
+        return flag if want_objects else ~flag
+
+    return lines.select(F.inline(F.filter(F.array(row), wanted))).drop("_text")
 
 
 def typed_from_text(staged: DataFrame, struct_col: str = "_p") -> DataFrame:
@@ -90,16 +104,14 @@ def typed_from_text(staged: DataFrame, struct_col: str = "_p") -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed transactions from the lines that are JSON objects (repeated lines kept)."""
-    staged = (classify_lines(lines).where("is_object")
-              .select("line_id", F.from_json("value", TEXT_SCHEMA).alias("_p")))
-    return typed_from_text(staged)
+    return typed_from_text(objects(lines, TEXT_SCHEMA))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not one JSON object, with reason ``empty`` or ``malformed``."""
     reason = F.when(F.col("value").rlike(r"^\s*$"), F.lit("empty")).otherwise(F.lit("malformed"))
-    return (classify_lines(lines).where(~F.col("is_object"))
-            .select("line_id", "value", reason.alias("reason")))
+    others = objects(lines, T.StructType([]), keep=("line_id", "value"), want_objects=False)
+    return others.select("line_id", "value", reason.alias("reason"))
 
 
 def key_counts(lines: DataFrame) -> DataFrame:
@@ -109,9 +121,10 @@ def key_counts(lines: DataFrame) -> DataFrame:
     aggregation keeps the shuffle to one row per key per task even though every line
     carries the same keys.
     """
-    keys = F.array_distinct(F.json_object_keys("value"))
-    marked = (classify_lines(lines).where("is_object")
-              .select(F.explode(F.concat(keys, F.array(F.lit(None).cast("string")))).alias("field")))
+    keys = F.json_object_keys("value")
+    closed = F.rtrim("value", F.lit(" \t\r\n")).endswith("}")
+    per_line = F.when(closed, F.concat(F.array_distinct(keys), F.array(F.lit(None).cast("string"))))
+    marked = lines.select(F.explode(per_line).alias("field"))
     return marked.groupBy("field").agg(F.count(F.lit(1)).alias("n_lines"))
 
 

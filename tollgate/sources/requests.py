@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.functions.dates import flexible_date
-from tollgate.functions.jsontext import is_json_object
+from tollgate.functions.jsontext import is_object, parse_object
 
 # Fields of a price request payload, in the order clients send them.
 REQUEST_FIELDS = ("date", "tmv", "category_grouped", "demand_supply_ratio", "supply", "price")
@@ -34,8 +34,8 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     Adds ``is_object`` (body is a JSON object), ``rental_date`` (null unless a real
     year-month-day), ``tmv``, ``category_grouped``, ``demand``, ``supply`` and ``price``.
     """
-    staged = raw.select("request_id", "body", is_json_object(F.col("body")).alias("is_object"),
-                        F.from_json("body", REQUEST_SCHEMA).alias("_p"))
+    parsed = raw.select("request_id", "body", parse_object(F.col("body"), REQUEST_SCHEMA).alias("_p"))
+    staged = parsed.select("request_id", "body", is_object(F.col("_p"), F.col("body")).alias("is_object"), "_p")
 
     def field(name: str) -> Column:
         return F.when(F.col("is_object"), F.col("_p")[name])
