@@ -176,7 +176,9 @@ def top_categories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 
 
 def days_per_vehicle(bookings: DataFrame) -> DataFrame:
-    return bookings.groupBy("vehicle_id").agg(F.count_distinct("date").alias("n_days"))
+    """Distinct listed days per vehicle: prepared rows are unique per (vehicle_id, date),
+    so a row count is exact and needs no second aggregation level."""
+    return bookings.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("n_days"))
 
 
 def top_vehicles_of(bookings: DataFrame, k: int = 10) -> DataFrame:
