@@ -77,7 +77,7 @@ def test_histogram_edges_and_constant_column(spark):
 def test_null_counts_and_all_null_columns(spark):
     df = spark.createDataFrame([(1, None, float("nan")), (None, None, 1.0)], "a int, b string, c double")
     counts = {r["column_name"]: (r["n_null"], r["null_share"]) for r in profile.null_counts(df).collect()}
-    assert counts == {"a": (1, 0.5), "b": (2, 1.0), "c": (1, 0.5)}
+    assert counts == {"a": (1, 0.5), "b": (2, 1.0), "c": (0, 0.0)}
     assert [r[0] for r in profile.all_null_columns(df).collect()] == ["b"]
     empty = spark.createDataFrame([], "a int")
     assert profile.all_null_columns(empty).count() == 0

@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tollgate.operators.quantiles import exact_quantiles
 
@@ -28,17 +27,13 @@ def table_shape(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.inline(F.array(*entries)))
 
 
-def _is_missing(field: T.StructField):
-    c = F.col(f"`{field.name}`")
-    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()
-
-
 def null_counts(df: DataFrame) -> DataFrame:
-    """One row per column: null count, row count and null share (null on an empty table)."""
+    """One row per column: null count, row count and null share (null on an empty table).
+
+    Only SQL nulls count; a NaN is a value.
+    """
     aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.count_if(_is_missing(f)).alias(f"_null_{i}") for i, f in enumerate(df.schema.fields)]
+    aggs += [F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"_null_{i}") for i, f in enumerate(df.schema.fields)]
     entries = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"_null_{i}").alias("n_null"),
                         F.col("_n").alias("n_rows"),
                         F.try_divide(F.col(f"_null_{i}").cast("double"), F.col("_n")).alias("null_share"))
@@ -63,15 +58,10 @@ def value_counts(df: DataFrame, column: str, share: bool = True) -> DataFrame:
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
     if not share:
         return counts
-    total = F.sum("n_rows").over(_whole())
+    total = F.sum("n_rows").over(Window.partitionBy())
     return counts.withColumn("share", F.col("n_rows") / total)
 
 
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy()
-
-
 def to_long(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
     """Unpivot ``columns`` into ``column_name``/``value`` rows (values as double)."""
     cast = df.select(*ids, *[F.col(f"`{c}`").cast("double").alias(c) for c in columns])
