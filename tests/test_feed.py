@@ -73,8 +73,8 @@ def test_field_inventory(spark):
 
 def test_csv_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="tollgate-csv-")
-    fields, skipped = transactions.lines_to_csv(_lines(spark), f"{folder}/out")
-    assert skipped == 4 and fields == sorted(fields) and "walletType" in fields
+    fields, written, skipped = transactions.lines_to_csv(_lines(spark), f"{folder}/out")
+    assert skipped == 4 and written == 4 and fields == sorted(fields) and "walletType" in fields
     back = (spark.read.option("header", True).option("escape", '"').csv(f"{folder}/out"))
     assert back.columns == fields
     rows = {r["cardCVV"]: r for r in back.collect() if r["cardCVV"] == "231"}

@@ -204,11 +204,13 @@ def _field_text(field: str) -> Column:
             .otherwise(text).alias(field))
 
 
-def lines_to_csv(lines: DataFrame, path: str) -> tuple[list[str], int]:
-    """Write the object lines as CSV with sorted columns; return columns and skipped count.
+def lines_to_csv(lines: DataFrame, path: str) -> tuple[list[str], int, int]:
+    """Write the object lines as CSV with sorted columns.
 
-    One pass counts the keys (and the object lines), one pass writes; the total line
-    count comes from the Parquet footers.
+    Returns the columns, the rows written and the lines skipped.
+
+    One pass counts the keys (and the object lines), one pass writes, and a plain row
+    count of the input gives the skipped lines.
     """
     counts = feed.key_counts(lines).collect()
     fields = sorted(r["field"] for r in counts if r["field"] is not None)
@@ -219,15 +221,23 @@ def lines_to_csv(lines: DataFrame, path: str) -> tuple[list[str], int]:
             .select(*[_field_text(f) for f in fields]))
     (rows.write.mode("errorifexists").option("header", True).option("escape", '"')
      .option("quote", '"').csv(path))
-    return fields, skipped
+    return fields, objects, skipped
 
 
 def transaction_lines_to_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Convert the JSON-lines feed to CSV and return the written rows read back as text."""
-    path = output_dir or new_output_dir(spark, "account_feed_csv")
-    fields, skipped = lines_to_csv(lines_of(spark, data_dir), path)
-    log.info("wrote %s: %d columns, %d lines skipped", path, len(fields), skipped)
-    return scan_csv(spark, path, T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+    """Convert the JSON-lines feed to CSV and return the written rows read back as text.
+
+    Writes ``<output>/csv`` (one header row per file) and ``<output>/report``, a one-row
+    JSON table with the column count, the rows written and the lines skipped.
+    """
+    base = output_dir or new_output_dir(spark, "account_feed_csv")
+    lines = lines_of(spark, data_dir)
+    fields, written, skipped = lines_to_csv(lines, f"{base}/csv")
+    report = spark.createDataFrame([(len(fields), written, skipped)],
+                                   "n_columns int, rows_written long, lines_skipped long")
+    report.coalesce(1).write.mode("errorifexists").json(f"{base}/report")
+    log.info("wrote %s: %d columns, %d rows, %d lines skipped", base, len(fields), written, skipped)
+    return scan_csv(spark, f"{base}/csv", T.StructType([T.StructField(f, T.StringType()) for f in fields]))
 
 
 # ---------------------------------------------------------------------------
