@@ -6,6 +6,8 @@ import datetime as dt
 import random
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,3 +99,17 @@ def test_top_k_breaks_ties(spark):
     df = spark.createDataFrame([("b", 3), ("a", 3), ("c", 1)], "k string, n long")
     out = ranking.top_k(df, 2, [F.desc("n"), F.asc("k")]).collect()
     assert [(r["rank"], r["k"]) for r in out] == [(1, "a"), (2, "b")]
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]),
+                          st.one_of(st.floats(-1e6, 1e6, allow_nan=False), st.sampled_from([0.0, 1.5, -2.0]))),
+                min_size=1, max_size=120),
+       st.integers(1, 50), st.integers(2, 9))
+def test_exact_quantiles_property(spark, rows, max_task_rows, bins):
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    out = quantiles.exact_quantiles(df, ["g"], "v", probs, max_task_rows=max_task_rows, bins=bins).collect()
+    for r in out:
+        vals = np.array([v for g, v in rows if g == r["g"]])
+        assert r["value"] == pytest.approx(float(np.quantile(vals, r["p"])), rel=1e-9, abs=1e-9)
