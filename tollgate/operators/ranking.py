@@ -17,16 +17,15 @@ from pyspark.sql import functions as F
 def global_rank(df: DataFrame, order: Sequence[Column | str], rank_col: str = "rank") -> DataFrame:
     """Add a 1-based rank in the given (unique) total order.
 
-    The sorted frame is checkpointed, so partition ids and positions are fixed before
-    they are used twice (for the counts and for the ranks).
+    The sorted frame is written to the shared folder with its partition ids and
+    positions, so they are fixed before they are used twice (for the counts and for
+    the ranks).
     """
-    from tollgate.session import shared_dir
+    from tollgate.session import materialize
 
-    shared_dir(df.sparkSession)
-    positioned = (df.orderBy(*order)
-                  .withColumn("_pid", F.spark_partition_id())
-                  .withColumn("_pos", F.monotonically_increasing_id())
-                  .checkpoint(eager=True))
+    positioned = materialize(df.orderBy(*order)
+                             .withColumn("_pid", F.spark_partition_id())
+                             .withColumn("_pos", F.monotonically_increasing_id()), "ranked")
     counts = positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     offsets = counts.select("_pid", "_first", F.coalesce(
         F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),

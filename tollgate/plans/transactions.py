@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tollgate.functions.dates import weekday_monday0
 from tollgate.operators import profile
-from tollgate.session import new_output_dir, shared_dir
+from tollgate.session import materialize, new_output_dir
 from tollgate.sources import feed
 from tollgate.sources.files import scan_csv
 from tollgate.sources.tables import ACCOUNT_TXN_LINES, read_table, spread, write_table
@@ -144,10 +144,9 @@ def clean(df: DataFrame) -> DataFrame:
 
 
 def cleaned_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned transactions.  The typed table is checkpointed to the shared folder first,
-    so the JSON is parsed once for both the null-column scan and the cleaning."""
-    shared_dir(spark)
-    typed = parsed_transactions(spark, data_dir).checkpoint(eager=True)
+    """Cleaned transactions.  The typed table is written to the shared folder first, so
+    the JSON is parsed once for both the null-column scan and the cleaning."""
+    typed = materialize(parsed_transactions(spark, data_dir), "typed_transactions")
     return clean(profile.drop_all_null_columns(typed))
 
 

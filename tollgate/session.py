@@ -58,3 +58,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A path below the shared folder that no earlier run has used."""
     return f"{shared_dir(spark)}/tables/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table below the shared folder and return it read back.
+
+    This cuts the lineage like ``DataFrame.checkpoint`` but computes the plan once and
+    stores columnar files, so later passes read only the columns they need.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
