@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgate.operators.quantiles import exact_quantiles
+from tollgate.session import local_frame
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -83,7 +84,7 @@ def describe(df: DataFrame, columns: Sequence[str], **quantile_options) -> DataF
     quart = q.groupBy("column_name").agg(*[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name)
                                            for p, name in zip(QUARTILES, ("q25", "q50", "q75"))])
     spark = df.sparkSession
-    stats_small = spark.createDataFrame(stats, stats_df.schema)
+    stats_small = local_frame(spark, [tuple(r) for r in stats], stats_df.schema)
     order = {c: i for i, c in enumerate(columns)}
     result = stats_small.join(quart, "column_name", "left").select(
         "column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max")

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tollgate.session import local_frame
+
 MAX_BROADCAST_INTERVALS = 200_000
 
 
@@ -46,7 +48,7 @@ def _interval_frame(spark, base: DataFrame, keys: Sequence[str], intervals: list
         T.StructField("_w", T.DoubleType()),
     ])
     rows = [tuple(iv["key"]) + (iv["iid"], iv["lo"], iv["hi"], iv["w"]) for iv in intervals]
-    frame = spark.createDataFrame(rows, schema)
+    frame = local_frame(spark, rows, schema)
     if len(rows) <= MAX_BROADCAST_INTERVALS:
         frame = F.broadcast(frame)
     return frame
@@ -138,7 +140,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     if intervals:
         frame = _interval_frame(spark, base, keys, intervals)
         wanted_rows = [(iv["iid"], r - iv["offset"] + 1) for iv in intervals for r in iv["ranks"]]
-        wanted = F.broadcast(spark.createDataFrame(wanted_rows, "_iid long, _local long"))
+        wanted_schema = T.StructType([T.StructField("_iid", T.LongType()), T.StructField("_local", T.LongType())])
+        wanted = F.broadcast(local_frame(spark, wanted_rows, wanted_schema))
         local = F.row_number().over(Window.partitionBy("_iid").orderBy("_v"))
         picked = (_rows_in(base, frame, keys)
                   .select("_iid", "_v", local.alias("_local"))
@@ -158,7 +161,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
         out_rows.append(key + (float(p), v0 if frac == 0 else v0 + (v1 - v0) * frac))
     schema = T.StructType([T.StructField(k, base.schema[k].dataType) for k in keys]
                           + [T.StructField("p", T.DoubleType()), T.StructField("value", T.DoubleType())])
-    return spark.createDataFrame(out_rows, schema)
+    return local_frame(spark, out_rows, schema)
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],

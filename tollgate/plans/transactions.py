@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tollgate.functions.dates import weekday_monday0
 from tollgate.operators import profile
-from tollgate.session import materialize, new_output_dir
+from tollgate.session import local_frame, materialize, new_output_dir
 from tollgate.sources import feed
 from tollgate.sources.files import scan_csv
 from tollgate.sources.tables import ACCOUNT_TXN_LINES, read_table, spread, write_table
@@ -232,8 +232,10 @@ def transaction_lines_to_csv(spark: SparkSession, data_dir: str, output_dir: str
     base = output_dir or new_output_dir(spark, "account_feed_csv")
     lines = lines_of(spark, data_dir)
     fields, written, skipped = lines_to_csv(lines, f"{base}/csv")
-    report = spark.createDataFrame([(len(fields), written, skipped)],
-                                   "n_columns int, rows_written long, lines_skipped long")
+    report_schema = T.StructType([T.StructField("n_columns", T.IntegerType()),
+                                  T.StructField("rows_written", T.LongType()),
+                                  T.StructField("lines_skipped", T.LongType())])
+    report = local_frame(spark, [(len(fields), written, skipped)], report_schema)
     report.coalesce(1).write.mode("errorifexists").json(f"{base}/report")
     log.info("wrote %s: %d columns, %d rows, %d lines skipped", base, len(fields), written, skipped)
     return scan_csv(spark, f"{base}/csv", T.StructType([T.StructField(f, T.StringType()) for f in fields]))

@@ -70,3 +70,18 @@ def materialize(df, name: str):
     path = new_output_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def local_frame(spark: SparkSession, rows: list, schema, inline_limit: int = 1000):
+    """A small DataFrame from driver-side rows (summaries, picked quantiles, reports).
+
+    Up to ``inline_limit`` rows become literals in the plan, which avoids sending the
+    rows through Python serialization; larger inputs use ``createDataFrame``.
+    """
+    from pyspark.sql import functions as F
+
+    if not rows or len(rows) > inline_limit:
+        return spark.createDataFrame(rows, schema)
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
