@@ -72,7 +72,7 @@ def materialize(df, name: str):
     return spark.read.parquet(path)
 
 
-def local_frame(spark: SparkSession, rows: list, schema, inline_limit: int = 1000):
+def local_frame(spark: SparkSession, rows: list, schema, inline_limit: int = 64):
     """A small DataFrame from driver-side rows (summaries, picked quantiles, reports).
 
     Up to ``inline_limit`` rows become literals in the plan, which avoids sending the
