@@ -64,12 +64,20 @@ def materialize(df, name: str):
     """Write ``df`` as a Parquet table below the shared folder and return it read back.
 
     This cuts the lineage like ``DataFrame.checkpoint`` but computes the plan once and
-    stores columnar files, so later passes read only the columns they need.
+    stores columnar files, so later passes read only the columns they need.  The table is
+    deleted when the application ends.
     """
     spark = df.sparkSession
     path = new_output_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    delete_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system delete a folder that this run has made when the application ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
 
 
 def local_frame(spark: SparkSession, rows: list, schema, inline_limit: int = 64):
