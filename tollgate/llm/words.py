@@ -71,11 +71,11 @@ def slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray,
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of a slice, and the number of words before each row (and in all)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte of every word of a slice."""
     n = len(data)
     if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     inside = ~_SPACE[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
@@ -83,7 +83,15 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts[rows] |= inside[rows]
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | starts[1:]
-    first, last = np.flatnonzero(starts), np.flatnonzero(ends)
+    return np.flatnonzero(starts), np.flatnonzero(ends)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of a slice, and the number of words before each row (and in all)."""
+    n = len(data)
+    if not n:
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    first, last = word_spans(data, offsets)
     up, down = _Powers.upto(n)
     total = _BYTE[data]
     total *= up[:n]
