@@ -7,7 +7,8 @@ Selection: every source is taken whole as often as its target allows; the rest o
 target is drawn by Efraimidis-Spirakis sampling.  Each document gets the key
 -ln(u) / quality with u from a hash of its id, and documents are taken by ascending key
 until their words reach the rest.  Keys are summed up in buckets of a few thousand
-documents, so only the one bucket in which a source's budget ends is ever sorted.
+documents, so only the one bucket in which a source's budget ends is ever sorted.  There
+the gap that is left goes to the document whose size comes nearest to it.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, shar
     Sizes are in words.  Sources in code point order, null last, take ``weights`` in turn,
     again and again, and share ``share`` times all words.  ``epochs`` is how often the
     document is in the mix and ``taken`` its words there.  A source's total differs from
-    its target by half a document at most.  Documents without words are in the mix as
+    its target by less than a document.  Documents without words are in the mix as
     often as their source is taken whole.  A document's draw depends on its id and seed
     alone; rows repeating an id are drawn alike.  Further columns are ignored, and an empty
     table gives an empty result.
@@ -62,12 +63,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, shar
             .select(F.col("source").alias("_source"), "end.*").withColumnRenamed("bucket", "end_bucket"))
     placed = bucketed.join(F.broadcast(ends), F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
     last = F.coalesce(F.col("bucket") == F.col("end_bucket"), F.lit(False))
-    before = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("key", "doc_id", "size")
-                                                  .rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    cut = placed.filter(last).withColumn("drawn", before + F.col("size") / 2 < F.col("rest"))
+    at_end, order = Window.partitionBy("source"), ("key", "doc_id", "size")
+    running = F.sum("size").over(at_end.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    gap = F.col("rest") - F.coalesce(F.max(F.when(F.col("fits"), F.col("through"))).over(at_end), F.col("before"))
+    cut = (placed.filter(last).withColumn("through", F.col("before") + running)
+           .withColumn("fits", F.col("through") <= F.col("rest")).withColumn("gap", gap)
+           .withColumn("miss", F.when(~F.col("fits"), F.abs(F.col("size") - F.col("gap"))))
+           .withColumn("nearest", F.row_number().over(at_end.orderBy(F.col("miss").asc_nulls_last(), *order)) == 1)
+           .withColumn("drawn", F.col("fits") | (F.col("nearest") & (F.col("miss") < F.col("gap")))))
     whole = placed.filter(~last).withColumn("drawn", F.coalesce(F.col("bucket") < F.col("end_bucket"), F.lit(False)))
     epochs = F.col("rounds") + F.col("drawn").cast("long")
-    return cut.unionByName(whole).select("doc_id", "source", "size", "source_size", "target", epochs.alias("epochs"),
+    return cut.select(*whole.columns).union(whole).select("doc_id", "source", "size", "source_size", "target", epochs.alias("epochs"),
                                          (F.col("size") * epochs).alias("taken"))
 
 
