@@ -34,6 +34,7 @@ BANDS, BAND_VALUES = 48, 6
 PERMUTATIONS = BANDS * BAND_VALUES // 2
 TIE_AGREEMENT = 0.5
 BLOCK_CLASSES = 512
+BROADCAST_MEMBERS = 1_000_000
 MIN_PERCENT = 75
 
 _rng = np.random.default_rng(75)
@@ -98,6 +99,8 @@ def _links(families: DataFrame, texts: DataFrame) -> DataFrame:
     dealt = (families.join(blocks, "root").select("node", "root", own.alias("own"), F.explode(others).alias("other"))
              .select(F.col("node").alias("doc_id"),
                      F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("pair")))
+    if families.count() <= BROADCAST_MEMBERS:  # then only the texts of families are shuffled
+        dealt = F.broadcast(dealt)
     return (dealt.join(texts, "doc_id").repartition("pair").sortWithinPartitions("pair", "doc_id")
             .mapInArrow(_confirm, "member long, root long"))
 
