@@ -23,7 +23,7 @@ from tollgate.llm.storage import make_folder, resolve
 from tollgate.llm.tokens import encoder
 from tollgate.session import delete_at_exit, materialize, new_output_dir
 
-DOCUMENTS_AT_ONCE = 256
+DOCUMENTS_AT_ONCE = 512
 BLOCK_WORDS = 64
 INDEX = "doc_id long, file string, position long, bytes long, n_tokens long, start long, width int"
 

@@ -10,14 +10,14 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 700_000
-_SPACE_RUN = re.compile(r"\s ")
+REMEMBERED = 500_000
 _WORD_BORDER = re.compile(r"(?<=\S) ")
 _INNER_BORDER = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,;:!?*#$%&\n])|(?<=\S\n)(?=[A-Za-z])")
+_LATIN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _loaded: dict[str, Encoder] = {}
 
 
@@ -38,26 +38,67 @@ def encoder(definition: str) -> Encoder:
 class Encoder:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[str, bytes] = {}
+        self.spelling = {code: self._spelled(chr(code)) for code in range(256) if chr(code).isalpha()}
+        self.spelling[32] = self._spelled(" a")[:-1]
+        self._forget()
+
+    def _spelled(self, text: str) -> str:
+        """The letters that the vocabulary has for a text of letters."""
+        normalizer = self.tokenizer.normalizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    def _forget(self) -> None:
+        self.first: dict[str, bytes | None] = {"": b""}
+        self.later: dict[str, bytes | None] = {}
+        self.parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids, without special tokens, as little-endian unsigned 32-bit integers."""
-        if len(self.words) > REMEMBERED:
-            self.words = {}
-        cut = [self._cut(text or "") for text in texts]
-        self._learn({word for words in cut for word in words if word not in self.words})
-        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
-
-    @staticmethod
-    def _cut(text: str) -> list[str]:
-        first, *rest = _WORD_BORDER.split(text) if _SPACE_RUN.search(text) else text.split(" ")
-        return [first, *[" " + word for word in rest]]
-
-    def _learn(self, words: set[str]) -> None:
-        parts = {word: _INNER_BORDER.split(word) for word in words}
-        unknown = list({p for cut in parts.values() for p in cut if p not in self.words})
-        for part, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            self.words[part] = np.array(found.ids, "<u4").tobytes()
-        for word, cut in parts.items():
-            if len(cut) > 1:
-                self.words[word] = b"".join([self.words[p] for p in cut])
+        if len(self.later) > REMEMBERED:
+            self._forget()
+        words = [text.split(" ") if text else [""] for text in texts]
+        first = [w.pop(0) for w in words]
+        self._learn(self.first, set(first).difference(self.first), "")
+        self._learn(self.later, set().union(*words).difference(self.later), " ")
+        out = []
+        for text, start, rest in zip(texts, first, words):
+            try:
+                out.append(self.first[start] + b"".join(map(self.later.__getitem__, rest)))
+            except TypeError:
+                out.append(self._spaced(text))
+        return out
+
+    def _spaced(self, text: str) -> bytes:
+        """Encode a text with runs of white space, where not every space is a border."""
+        start, *rest = _WORD_BORDER.split(text)
+        parts = [start, *[" " + part for part in rest]]
+        self._encode_parts(set(parts).difference(self.parts))
+        return b"".join([self.parts[part] for part in parts])
+
+    def _learn(self, known: dict[str, bytes | None], words: set[str], lead: str) -> None:
+        """Encode new words, which stand behind ``lead``; those before a run of white space become None."""
+        spaced = {word for word in words if not word or word[-1].isspace()}
+        known.update(dict.fromkeys(spaced))
+        words, cut = words - spaced, []
+        for word in words:
+            body = word.rstrip(".,")
+            if not body.isalpha():
+                cut.append(_INNER_BORDER.split(lead + word))
+            elif len(body) < len(word):
+                cut.append((lead + body, word[len(body):]))
+            else:
+                cut.append((lead + body,))
+        self._encode_parts({part for parts in cut for part in parts}.difference(self.parts))
+        for word, parts in zip(words, cut):
+            known[word] = self.parts[parts[0]] if len(parts) == 1 else b"".join([self.parts[p] for p in parts])
+
+    def _encode_parts(self, parts: set[str]) -> None:
+        """Plain Latin words go to the vocabulary's model directly, all others through the whole tokenizer."""
+        plain = [part for part in parts if _LATIN.fullmatch(part)]
+        tokenize = self.tokenizer.model.tokenize
+        for part, spelled in zip(plain, "\n".join(plain).translate(self.spelling).split("\n")):
+            self.parts[part] = array("I", [token.id for token in tokenize(spelled)]).tobytes()
+        others = list(parts.difference(plain))
+        for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.parts[part] = array("I", found.ids).tobytes()
