@@ -1,11 +1,10 @@
-"""Session helpers: shared folder, fresh output paths, written tables, spreading, small frames."""
+"""Session helpers: shared folder, fresh output paths, written tables, small frames."""
 
 from __future__ import annotations
 
 from pyspark.sql import types as T
 
 from tollgate.session import local_frame, materialize, new_output_dir, shared_dir
-from tollgate.sources.tables import spread
 
 
 def test_output_dirs_are_fresh_and_shared(spark):
@@ -20,14 +19,6 @@ def test_materialize_round_trip(spark):
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
-def test_spread_only_widens_narrow_inputs(spark):
-    slots = spark.sparkContext.defaultParallelism
-    narrow = spark.range(1000).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == slots
-    wide = spark.range(0, 1000, 1, slots * 2)
-    assert spread(wide).rdd.getNumPartitions() == slots * 2
-
-
 def test_local_frame_small_and_large(spark):
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.DoubleType())])
     small = [("a", 1.5), ("b", None)]

@@ -41,7 +41,7 @@ def test_price_request_stream_restart_equals_batch(spark):
     run_until_caught_up(start_price_request_stream(spark, paths))
     out = spark.read.parquet(paths.output)
     everything = spark.createDataFrame([r for b in BATCHES for r in b], R.RAW_REQUEST_SCHEMA)
-    batch = priced_requests_of(R.parse_requests(R.distinct_requests(everything))).select(
+    batch = priced_requests_of(R.parse_requests(everything.select("request_id", "body").distinct())).select(
         "request_id", "valid", "price", "feasible")
     assert out.count() == 5
     assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0

@@ -1,8 +1,7 @@
 """Expressions over JSON text.
 
-``parse_object`` parses once with a declared schema plus a corrupt-record field;
-``is_object`` then decides from that same parse whether the text was one JSON object,
-so a line is tokenized a single time for both the test and the field values.
+``parse_object`` parses a text once with a declared schema; the result is null unless the
+text is exactly one JSON object, so the same parse decides that and gives the values.
 """
 
 from __future__ import annotations
@@ -11,21 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT_RECORD = "_corrupt_record"
-_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_RECORD, "mode": "PERMISSIVE"}
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NO_FIELD = T.StructType([T.StructField("_", T.StringType())])
 
 
-def with_corrupt_record(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT_RECORD, T.StringType())])
-
-
-def parse_object(text: Column, schema: T.StructType) -> Column:
-    """The JSON text parsed with ``schema``; malformed or non-object text fills the corrupt field."""
-    return F.from_json(text, with_corrupt_record(schema), _OPTIONS)
-
-
-def is_object(parsed: Column, text: Column) -> Column:
-    """True when the text was one JSON object, with nothing after its closing brace."""
-    closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT_RECORD].isNull() & closed, F.lit(False))
+def parse_object(text: Column, schema: T.StructType = _NO_FIELD) -> Column:
+    """The text's JSON object read with ``schema``; null for anything but one JSON object.
 
+    The text is read as the only element of an array: a second object, text behind the
+    closing brace, single quotes and bare NaN make that array malformed or longer.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema if schema.fields else _NO_FIELD), _STRICT)
+    alone = F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    return F.get(alone, F.lit(0))

@@ -48,8 +48,9 @@ def _critical_price(demand: Column, supply: Column, elasticity: float, nominal_p
 
 
 def inputs_valid(demand: Column, supply: Column) -> Column:
-    """Both inputs present and non-negative."""
-    return demand.isNotNull() & supply.isNotNull() & (demand >= 0) & (supply >= 0)
+    """Both inputs present, numbers (not NaN) and non-negative."""
+    numbers = ~F.isnan(demand) & ~F.isnan(supply)
+    return demand.isNotNull() & supply.isNotNull() & numbers & (demand >= 0) & (supply >= 0)
 
 
 def optimal_price(demand: Column, supply: Column, elasticity: float = DEFAULT_ELASTICITY,

@@ -72,7 +72,8 @@ def to_long(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> D
 def describe(df: DataFrame, columns: Sequence[str], **quantile_options) -> DataFrame:
     """Summary statistics per column, nulls skipped.
 
-    n, mean, sample std (null when n < 2), min, interpolated quartiles, max.
+    n, mean, sample std (null when n < 2), min, interpolated quartiles, max.  A column
+    without values has n 0 and nulls.
     """
     long = to_long(df, columns)
     stats_df = long.groupBy("column_name").agg(
@@ -84,7 +85,9 @@ def describe(df: DataFrame, columns: Sequence[str], **quantile_options) -> DataF
     quart = q.groupBy("column_name").agg(*[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name)
                                            for p, name in zip(QUARTILES, ("q25", "q50", "q75"))])
     spark = df.sparkSession
-    stats_small = local_frame(spark, [tuple(r) for r in stats], stats_df.schema)
+    missing = set(columns) - {r["column_name"] for r in stats}
+    rows = [tuple(r) for r in stats] + [(c, 0, None, None, None, None) for c in missing]
+    stats_small = local_frame(spark, rows, stats_df.schema)
     order = {c: i for i, c in enumerate(columns)}
     result = stats_small.join(quart, "column_name", "left").select(
         "column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max")

@@ -23,8 +23,8 @@ BOOKING_COLUMNS = ["vehicle_id", "date", "tmv", "category", "demand_supply_ratio
 
 
 def normalise_category(c):
-    """Category with surrounding spaces removed and lower-cased."""
-    return F.lower(F.trim(c))
+    """Category with surrounding white space removed and lower-cased."""
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 # Raw columns each prepared column is computed from.

@@ -16,7 +16,7 @@ from tollgate.operators import calendar
 from tollgate.plans.bookings import PREPARED_BOOKINGS_SQL, load_bookings, normalise_category
 from tollgate.session import new_output_dir
 from tollgate.sources import requests as R
-from tollgate.sources.tables import PRICE_REQUESTS, read_table, spread, write_table
+from tollgate.sources.tables import PRICE_REQUESTS, read_table, write_table
 
 ASSUMED_SUPPLY = 30.0
 REPRICE_COLUMNS = ["category", "price", "demand_supply_ratio"]
@@ -137,10 +137,9 @@ def priced_requests_of(parsed: DataFrame) -> DataFrame:
 
 
 def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct requests, parsed.  Copies and retries carry the same body, so parsing
-    before deduplication gives the same rows and lets the parse use every task slot."""
-    raw = spread(read_table(spark, data_dir, PRICE_REQUESTS).select("request_id", "body"))
-    return R.parse_requests(raw).dropDuplicates(["request_id"])
+    """Distinct requests, parsed.  Copies and retries of a request carry the same body."""
+    raw = read_table(spark, data_dir, PRICE_REQUESTS).select("request_id", "body")
+    return R.parse_requests(raw.distinct())
 
 
 def price_request_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from tollgate.operators import profile
 from tollgate.session import local_frame, materialize, new_output_dir
 from tollgate.sources import feed
 from tollgate.sources.files import scan_csv
-from tollgate.sources.tables import ACCOUNT_TXN_LINES, read_table, spread, write_table
+from tollgate.sources.tables import ACCOUNT_TXN_LINES, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ MONEY_COLUMNS = ("creditLimit", "transactionAmount", "currentBalance")
 
 
 def lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, ACCOUNT_TXN_LINES))
+    return read_table(spark, data_dir, ACCOUNT_TXN_LINES)
 
 
 def parsed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,10 +195,12 @@ def fraud_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 # JSON lines to CSV
 
 def _field_text(field: str) -> Column:
-    """The field's JSON value as text; JSON booleans as True/False."""
+    """The field's JSON value as text; numbers as written, JSON booleans as True/False."""
     text = F.nullif(F.col("_p")[field], F.lit(""))
     bare = F.col("value").rlike('"\\Q' + field + '\\E"\\s*:\\s*(true|false)\\s*[,}]')
-    return (F.when(text.isin("true", "false") & bare,
+    number = F.regexp_extract("value", '"\\Q' + field + '\\E"\\s*:\\s*(-?[0-9][0-9.eE+-]*)\\s*[,}]', 1)
+    return (F.when(number.try_cast("double") == text.try_cast("double"), number)
+            .when(text.isin("true", "false") & bare,
                    F.when(text == "true", F.lit("True")).otherwise(F.lit("False")))
             .otherwise(text).alias(field))
 
@@ -219,7 +221,7 @@ def lines_to_csv(lines: DataFrame, path: str) -> tuple[list[str], int, int]:
     rows = (feed.objects(lines, schema, keep=("value",))
             .select(*[_field_text(f) for f in fields]))
     (rows.write.mode("errorifexists").option("header", True).option("escape", '"')
-     .option("quote", '"').csv(path))
+     .option("quote", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return fields, objects, skipped
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tollgate.functions.jsontext import is_object, parse_object
+from tollgate.functions.jsontext import parse_object
 
 # The 29 fields of a feed record with their declared types, in the feed's key order.
 FEED_FIELDS = (
@@ -77,13 +77,12 @@ def objects(lines: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ("li
     with a second copy of the parse.
     """
     parsed = parse_object(F.col("value"), schema)
-    row = F.struct(*[F.col(k) for k in keep], parsed.alias("_p"), F.col("value").alias("_text"))
+    row = F.struct(*[F.col(k) for k in keep], parsed.alias("_p"))
 
     def wanted(r: Column) -> Column:
-        flag = is_object(r["_p"], r["_text"])
-        return flag if want_objects else ~flag
+        return r["_p"].isNotNull() if want_objects else r["_p"].isNull()
 
-    return lines.select(F.inline(F.filter(F.array(row), wanted))).drop("_text")
+    return lines.select(F.inline(F.filter(F.array(row), wanted)))
 
 
 def typed_from_text(staged: DataFrame, struct_col: str = "_p") -> DataFrame:
@@ -122,8 +121,7 @@ def key_counts(lines: DataFrame) -> DataFrame:
     carries the same keys.
     """
     keys = F.json_object_keys("value")
-    closed = F.rtrim("value", F.lit(" \t\r\n")).endswith("}")
-    per_line = F.when(closed, F.concat(F.array_distinct(keys), F.array(F.lit(None).cast("string"))))
+    per_line = F.when(parse_object(F.col("value")).isNotNull(), F.concat(F.array_distinct(keys), F.array(F.lit(None).cast("string"))))
     marked = lines.select(F.explode(per_line).alias("field"))
     return marked.groupBy("field").agg(F.count(F.lit(1)).alias("n_lines"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.functions.dates import flexible_date
-from tollgate.functions.jsontext import is_object, parse_object
+from tollgate.functions.jsontext import parse_object
 
 # Fields of a price request payload, in the order clients send them.
 REQUEST_FIELDS = ("date", "tmv", "category_grouped", "demand_supply_ratio", "supply", "price")
@@ -35,7 +35,7 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     year-month-day), ``tmv``, ``category_grouped``, ``demand``, ``supply`` and ``price``.
     """
     parsed = raw.select("request_id", "body", parse_object(F.col("body"), REQUEST_SCHEMA).alias("_p"))
-    staged = parsed.select("request_id", "body", is_object(F.col("_p"), F.col("body")).alias("is_object"), "_p")
+    staged = parsed.select("request_id", "body", F.col("_p").isNotNull().alias("is_object"), "_p")
 
     def field(name: str) -> Column:
         return F.when(F.col("is_object"), F.col("_p")[name])
@@ -51,11 +51,6 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     )
 
 
-def distinct_requests(raw: DataFrame) -> DataFrame:
-    """One row per request_id: copies and retries carry the same body."""
-    return raw.dropDuplicates(["request_id"]).select("request_id", "body")
-
-
 def request_feature_columns(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Model features of each request: day, ISO week and month of the rental date."""
     d = F.col("rental_date")

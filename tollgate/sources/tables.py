@@ -25,18 +25,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a narrow input over the session's task slots before CPU-heavy parsing.
-
-    A large input already arrives in many file splits and is left alone; a small one
-    stored as one or two row groups would otherwise be parsed by one or two tasks.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a Parquet table to a path that must not exist yet."""
     writer = df.write.mode("errorifexists")

@@ -35,9 +35,10 @@ class StreamPaths:
     quarantine: str | None = None
 
 
-def _read(spark: SparkSession, path: str, schema, max_files_per_trigger: int) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(path))
+def _read(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
+    """Files as they land; a micro-batch takes all that wait unless a limit is given."""
+    reader = spark.readStream.schema(schema)
+    return (reader if max_files_per_trigger is None else reader.option("maxFilesPerTrigger", max_files_per_trigger)).parquet(path)
 
 
 def _write(df: DataFrame, output: str, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
@@ -57,7 +58,7 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def start_price_request_stream(spark: SparkSession, paths: StreamPaths, available_now: bool = True,
-                               max_files_per_trigger: int = 1, disk_state: bool = True) -> StreamingQuery:
+                               max_files_per_trigger: int | None = None, disk_state: bool = True) -> StreamingQuery:
     """Price request files as they land; returns the running query.
 
     With ``disk_state`` the session's streaming state lives in RocksDB on local disk
@@ -72,7 +73,7 @@ def start_price_request_stream(spark: SparkSession, paths: StreamPaths, availabl
 
 
 def start_transaction_feed_stream(spark: SparkSession, paths: StreamPaths, available_now: bool = True,
-                                  max_files_per_trigger: int = 1) -> list[StreamingQuery]:
+                                  max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Ingest feed files as they land: typed rows and quarantined lines, two sinks."""
     if not paths.quarantine:
         raise ValueError("the feed stream needs a quarantine path")
