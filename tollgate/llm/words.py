@@ -110,7 +110,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     count = len(words)
     runs = np.zeros(count, np.uint64)
     for k, place in enumerate(_PLACE):
-        runs[:count - k] += words[k:] * place
+        runs[:max(count - k, 0)] += words[k:] * place
     runs = mix(runs)
     out = []
     for start, end in zip(at[:-1].tolist(), at[1:].tolist()):
