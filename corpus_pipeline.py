@@ -33,9 +33,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and draw documents so that each source comes near its share of the words."""
-    taken = mix_sources(docs).filter("epochs > 0").select(F.col("doc_id").alias("_taken"), "epochs")
+    taken = mix_sources(docs).filter("epochs > 0").select(F.col("doc_id").alias("_taken"), F.col("epochs").alias("_epochs"))
     return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("epochs")))).select(docs.columns))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_epochs")))).select(docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
