@@ -126,12 +126,15 @@ def test_quality_on_held_out_texts(spark):
     bad = [" ".join(rng.choice([word().upper() + "!!", word() + "%%%", "|"]) for _ in range(rng.randint(5, 90))) for _ in range(100)]
     rows = [(i, t, int(i < 300)) for i, t in enumerate(good + bad)]
     df = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    machine = quality.train(df.filter("doc_id % 2 = 0"))
+    learnt = df.filter("doc_id % 2 = 0")
+    machine = quality.train(df, learnt)
+    again = quality.train(df.union(df), learnt.union(learnt))
+    assert np.allclose(machine.weights, again.weights)
     scored = quality.score(df.filter("doc_id % 2 = 1"), machine).collect()
     assert np.mean([(r.score >= 0.5) == r.label for r in scored]) > 0.97
     odd = spark.createDataFrame([(1, None, 7.0), (2, "", None), (2, " ", None), (3, "a " * 90000, 1.0)], "doc_id long, text string, score double")
     assert all(0 <= r.score <= 1 for r in quality.score(odd, machine).collect())
-    assert quality.score(odd.limit(0), quality.train(df.limit(0))).count() == 0
+    assert quality.score(odd.limit(0), quality.train(df, df.limit(0))).count() == 0
 
 
 def test_pairwise_terms_equal_all_pairs():

@@ -71,8 +71,7 @@ def token_records(spark: SparkSession, data_dir: str, tokenizers: str | None = N
 def quality_model(spark: SparkSession, data_dir: str) -> quality.Machine:
     """Learn text quality from the labelled documents outside the held-out fold."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return quality.train(documents.join(labels.filter(~held_out()), "doc_id"))
+    return quality.train(read_table(spark, data_dir, "documents"), labels.filter(~held_out()))
 
 
 def held_out():
