@@ -60,10 +60,12 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """One row per page record of the archives that ``file`` names.
 
     record_id, type, url, refers_to, digest (SHA-1 of the payload in base32) and payload.
-    Records in one piece are read where they lie; only segments are shuffled.  An
+    Each archive is read by a task of its own.  Records in one piece are read where they lie;
+    only segments are shuffled.  An
     incomplete record (a segment missing, or a wrong total length) has a null payload.
     """
     files = archives.select("file").distinct()
+    files = files.repartition(max(1, files.count()))
     whole = files.mapInArrow(_reader(segments=False), RECORDS).select("record_id", "type", "url", "refers_to", "digest", "block")
     parts = (files.mapInArrow(_reader(segments=True), RECORDS)
              .groupBy(F.coalesce("origin_id", "record_id").alias("record_id"))
