@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tollgate.functions.pricing import recommended_price
-from tollgate.operators import evaluation, profile
+from tollgate.operators import evaluation, models, profile
+from tollgate.session import new_output_dir
 from tollgate.plans import fraud, transactions
 from tollgate.plans.bookings import normalise_category
 from tollgate.sources import feed
@@ -67,7 +68,28 @@ def test_approximate_auc_of_squeezed_scores(spark, squeeze):
     assert abs(exact - near) < 0.005
 
 
-def test_roles_leave_out_dropped_columns():
-    columns = [c for c in ("acqCountry", "hour", "creditLimit", "credit_share")]
-    spec = fraud.present_roles(fraud.TRANSACTION_SPEC, columns)
-    assert (spec.categorical, spec.log, spec.standardized) == (["acqCountry", "hour"], ["creditLimit"], [])
+def test_roles_follow_the_columns_of_the_table(spark):
+    rows = spark.createDataFrame([], "line_id long, creditLimit double, zone string, acqCountry string, isFraud boolean, "
+                                     "hour string, cvv_match boolean, merchantZip double")
+    spec = fraud.transaction_spec(rows)
+    assert (spec.categorical, spec.log, spec.standardized) == (["acqCountry", "zone", "hour", "cvv_match"], ["creditLimit"], [])
+    assert {c for c, role in fraud.transaction_roles(rows).items() if role == "unused"} == {"line_id", "merchantZip"}
+
+
+def test_feature_roles_count_the_values(spark, sf0001):
+    found = {r.column_name: (r.role, r.n_features) for r in fraud.transaction_feature_roles(spark, sf0001).collect()}
+    rows = fraud.transaction_rows(spark, sf0001)
+    assert set(found) == set(rows.columns) - {"line_id"}
+    assert found["isFraud"] == ("label", 0) and found["credit_share"] == ("unchanged", 1)
+    assert found["merchantCategoryCode"] == ("one_hot", rows.select("merchantCategoryCode").dropna().distinct().count())
+
+
+def test_saved_model_scores_new_lines(spark, sf0001):
+    run = fraud.run_account_model(spark, fraud.transaction_rows(spark, sf0001), False, "test_scoring", models.BoostingParams(max_iter=3))
+    # Made-up lines: an almost empty record with and without a label, an unseen category, and no object.
+    lines = spark.createDataFrame([(1, '{"creditLimit": 5}'), (2, '{"creditLimit": 5, "isFraud": true}'),
+                                   (3, '{"transactionType": "NEVER SEEN", "creditLimit": -1}'), (4, "[1]")], "line_id long, value string")
+    out = new_output_dir(spark, "test_scores")
+    found = {r.line_id: r.prob for r in fraud.score_transaction_lines(spark, lines, run.model_path, run.encoder_path, out).collect()}
+    assert set(found) == {1, 2, 3} and found[1] == found[2] and all(0 <= p <= 1 for p in found.values())
+    assert [r.line_id for r in spark.read.parquet(f"{out}/quarantine").collect()] == [4]

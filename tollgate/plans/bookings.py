@@ -141,6 +141,18 @@ def weekly_bookings_by_category(spark: SparkSession, data_dir: str) -> DataFrame
     return out.select("category", "week_end", "bookings", "demand_supply_ratio_sum")
 
 
+def weekly_booking_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of listed days that were booked, per category and week of the category's own range.
+
+    A week without listed days has ``n_days`` 0 and no rate.
+    """
+    out = calendar.weekly(
+        load_bookings(spark, data_dir, ["category", "is_booked"]), "date",
+        [F.count(F.lit(1)).alias("n_days"), F.avg("is_booked").alias("booking_rate")],
+        group_cols=["category"], zero_fill=["n_days"])
+    return out.select("category", "week_end", "n_days", "booking_rate")
+
+
 def vehicle_profile_of(bookings: DataFrame) -> DataFrame:
     """Per vehicle and column, summary statistics.
 
@@ -327,6 +339,15 @@ FROM cal LEFT JOIN wk ON cal.category = wk.category AND cal.week_end = wk.week_e
 GROUP BY cal.category, cal.week_end
 """
 
+WEEKLY_BOOKING_RATE_BY_CATEGORY_SQL = _WITH + """,
+wk AS (SELECT *, CAST(date + ((7 - isodow(date)) % 7) * INTERVAL 1 DAY AS DATE) AS week_end FROM b),
+cal AS (SELECT category, CAST(unnest(generate_series(min(week_end), max(week_end), INTERVAL 7 DAY)) AS DATE)
+        AS week_end FROM wk GROUP BY category)
+SELECT cal.category, cal.week_end, count(wk.vehicle_id) AS n_days, avg(wk.is_booked) AS booking_rate
+FROM cal LEFT JOIN wk ON cal.category = wk.category AND cal.week_end = wk.week_end
+GROUP BY cal.category, cal.week_end
+"""
+
 VEHICLE_PROFILE_SQL = _WITH + """,
 l AS (SELECT vehicle_id, 'price' AS column_name, price AS value FROM b
       UNION ALL SELECT vehicle_id, 'demand_supply_ratio', demand_supply_ratio FROM b)

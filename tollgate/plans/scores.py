@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollgate.operators import evaluation
-from tollgate.sources.tables import HOLDOUT_SCORES, read_table
+from tollgate.sources.tables import CARD_TXN, HOLDOUT_SCORES, read_table
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,34 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.model_summary(_scores(spark, data_dir), ["model"], label="test", score="prob")
 
 
-# Reference SQL (DuckDB) over the view holdout_scores.
+def fraud_amount_caught_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much fraud money each model catches at each threshold, and at how many false alarms.
+
+    Each scored transaction counts once.  Scores of transactions that the card table lacks
+    count in nothing, but their model keeps its rows.
+    """
+    scored = _scores(spark, data_dir).select("model", "row_id", "prob", "test").distinct()
+    amounts = read_table(spark, data_dir, CARD_TXN).select("row_id", F.col("Amount").alias("amount"), F.lit(True).alias("known")).distinct()
+    rows = scored.join(amounts, "row_id", "left").withColumn("test", F.when(F.col("known"), F.col("test")))
+    return evaluation.amount_caught(rows, ["model"], label="test", score="prob")
+
+
+# Reference SQL (DuckDB) over the views holdout_scores and card_txn.
+
+FRAUD_AMOUNT_CAUGHT_SQL = """
+WITH s AS (SELECT DISTINCT model, row_id, prob, test FROM holdout_scores),
+a AS (SELECT DISTINCT row_id, Amount FROM card_txn),
+t AS (SELECT model, round(0.1 * i, 1) AS threshold FROM (SELECT DISTINCT model FROM s), range(1, 10) r(i)),
+j AS (SELECT s.*, a.Amount FROM s JOIN a USING (row_id)),
+c AS (SELECT t.model, threshold, count(*) FILTER (WHERE test = 1) AS n_frauds,
+             count(*) FILTER (WHERE test = 1 AND prob > threshold) AS n_caught,
+             coalesce(sum(Amount) FILTER (WHERE test = 1), 0) AS fraud_amount,
+             coalesce(sum(Amount) FILTER (WHERE test = 1 AND prob > threshold), 0) AS caught_amount,
+             count(*) FILTER (WHERE test = 0 AND prob > threshold) AS n_false_alarms
+      FROM t LEFT JOIN j ON t.model = j.model GROUP BY t.model, threshold)
+SELECT model, threshold, n_frauds, n_caught, fraud_amount, caught_amount, n_caught / nullif(n_frauds, 0) AS caught_share,
+       caught_amount / nullif(fraud_amount, 0) AS caught_amount_share, n_false_alarms FROM c
+"""
 
 ROC_AUC_SQL = """
 WITH s AS (SELECT model, prob, count(*) FILTER (WHERE test = 1) AS pos,

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,7 @@ from tollgate.operators import profile
 from tollgate.session import local_frame, materialize, new_output_dir
 from tollgate.sources import feed
 from tollgate.sources.files import scan_csv
-from tollgate.sources.tables import ACCOUNT_TXN_LINES, read_table, write_table
+from tollgate.sources.tables import ACCOUNT_TXN_LINES, ACCOUNT_TXN_NEW_LINES, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +58,19 @@ def parse_transaction_lines(spark: SparkSession, data_dir: str, output_dir: str
     return spark.read.schema(feed.typed_schema()).parquet(f"{base}/transactions")
 
 
+def import_transaction_files(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Typed transactions from a folder of text files with one JSON object per line.
+
+    Works like ``parse_transaction_lines``, but lines have no number here: only the files'
+    text is read, and how the lines are spread over files doesn't matter.
+    """
+    base = output_dir or new_output_dir(spark, "account_feed_files")
+    lines = spark.read.text(folder)
+    write_table(feed.parse_lines(lines, keep=()), f"{base}/transactions")
+    write_table(feed.bad_lines(lines, keep=()), f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/transactions")
+
+
 def bad_transaction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines that are not one JSON object, with the reason."""
     return feed.bad_lines(lines_of(spark, data_dir))
@@ -157,6 +170,30 @@ def clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | Non
     return spark.read.parquet(path)
 
 
+# Categorical columns whose values are compared between the known and the new feed.
+COMPARED_COLUMNS = ("acqCountry", "merchantCountryCode", "merchantCategoryCode", "posEntryMode",
+                    "posConditionCode", "transactionType", "hour", "day")
+
+
+def new_feed_category_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each category occurs in the known and in the new feed, and which are new.
+
+    The shuffle carries one row per task, column and value.  Shares refer to all cleaned
+    rows of a feed, those without the value's column included.
+    """
+    def values(table: str) -> DataFrame:
+        rows = clean(feed.parse_lines(read_table(spark, data_dir, table)))
+        pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in COMPARED_COLUMNS]
+        return rows.select(F.inline(F.array(*pairs)), F.lit(table == ACCOUNT_TXN_NEW_LINES).alias("is_new"))
+
+    counts = values(ACCOUNT_TXN_LINES).unionByName(values(ACCOUNT_TXN_NEW_LINES)).groupBy("column_name", "value").agg(
+        F.count_if(~F.col("is_new")).alias("n_known"), F.count_if("is_new").alias("n_new"))
+    share = lambda n: F.try_divide(F.col(n).cast("double"), F.sum(n).over(Window.partitionBy("column_name")))
+    return (counts.select("*", share("n_known").alias("share_known"), share("n_new").alias("share_new"),
+                          (F.col("n_known") == 0).alias("unseen"))
+            .where(F.col("value").isNotNull()))
+
+
 # ---------------------------------------------------------------------------
 # Fraud rates
 
@@ -346,3 +383,18 @@ FROM p
 
 TRANSACTIONS_WITHOUT_NULL_COLUMNS_SQL = _P + "SELECT * EXCLUDE (echoBuffer, merchantCity, merchantState, " \
     "merchantZip, posOnPremises, recurringAuthInd) FROM p"
+
+_CATEGORY_SHIFT_ROWS = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, {new} AS is_new FROM {feed_rows}"
+    for c in COMPARED_COLUMNS for feed_rows, new in (("k", "false"), ("n", "true")))
+
+NEW_FEED_CATEGORY_SHIFT_SQL = f"""
+WITH k AS ({CLEAN_TRANSACTIONS_SQL}),
+n AS ({CLEAN_TRANSACTIONS_SQL.replace("account_txn_lines", "account_txn_new_lines")}),
+v AS ({_CATEGORY_SHIFT_ROWS})
+SELECT column_name, value, count(*) FILTER (WHERE NOT is_new) AS n_known, count(*) FILTER (WHERE is_new) AS n_new,
+       count(*) FILTER (WHERE NOT is_new) / nullif((SELECT count(*) FROM k), 0) AS share_known,
+       count(*) FILTER (WHERE is_new) / nullif((SELECT count(*) FROM n), 0) AS share_new,
+       count(*) FILTER (WHERE NOT is_new) = 0 AS unseen
+FROM v WHERE value IS NOT NULL GROUP BY column_name, value
+"""

@@ -85,12 +85,12 @@ def objects(lines: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ("li
     return lines.select(F.inline(F.filter(F.array(row), wanted)))
 
 
-def typed_from_text(staged: DataFrame, struct_col: str = "_p") -> DataFrame:
-    """Cast the text struct to the declared types; ``""`` and unreadable values give null.
+def typed_from_text(staged: DataFrame, struct_col: str = "_p", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """The ``keep`` columns and the text struct cast to the declared types; ``""`` and unreadable values give null.
 
     Booleans accept only ``true`` and ``false`` (a cast would also read ``yes`` or ``1``).
     """
-    cols = [F.col("line_id")]
+    cols = [F.col(k) for k in keep]
     for name, kind in FEED_FIELDS:
         text = F.nullif(F.col(struct_col)[name], F.lit(""))
         if kind == "boolean":
@@ -101,16 +101,16 @@ def typed_from_text(staged: DataFrame, struct_col: str = "_p") -> DataFrame:
     return staged.select(*cols)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Typed transactions from the lines that are JSON objects (repeated lines kept)."""
-    return typed_from_text(objects(lines, TEXT_SCHEMA))
+    return typed_from_text(objects(lines, TEXT_SCHEMA, keep), keep=keep)
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
+def bad_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Lines that are not one JSON object, with reason ``empty`` or ``malformed``."""
     reason = F.when(F.col("value").rlike(r"^\s*$"), F.lit("empty")).otherwise(F.lit("malformed"))
-    others = objects(lines, T.StructType([]), keep=("line_id", "value"), want_objects=False)
-    return others.select("line_id", "value", reason.alias("reason"))
+    others = objects(lines, T.StructType([]), keep=(*keep, "value"), want_objects=False)
+    return others.select(*keep, "value", reason.alias("reason"))
 
 
 def key_counts(lines: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 CARD_TXN = "card_txn"
 HOLDOUT_SCORES = "holdout_scores"
 ACCOUNT_TXN_LINES = "account_txn_lines"
+ACCOUNT_TXN_NEW_LINES = "account_txn_new_lines"
 BOOKING_HISTORY = "booking_history"
 PRICE_REQUESTS = "price_requests"
 
-PROJECT_TABLES = (CARD_TXN, HOLDOUT_SCORES, ACCOUNT_TXN_LINES, BOOKING_HISTORY, PRICE_REQUESTS)
+PROJECT_TABLES = (CARD_TXN, HOLDOUT_SCORES, ACCOUNT_TXN_LINES, ACCOUNT_TXN_NEW_LINES, BOOKING_HISTORY, PRICE_REQUESTS)
 
 
 def table_path(data_dir: str, name: str) -> str:
