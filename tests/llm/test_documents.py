@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tollgate.llm import quality, syncmers
 from tollgate.llm.components import connected_components
 from tollgate.llm.mixture import mix_sources
-from tollgate.llm.near_duplicates import linked_groups, near_duplicates
+from tollgate.llm.near_duplicates import _ties, linked_groups, near_duplicates
 
 DOCS = "doc_id long, text string, source string, score double"
 
@@ -65,6 +65,19 @@ def test_near_duplicates_of_repeated_rows_and_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_near_duplicates_are_tied_whatever_else_shares_their_band(spark):
+    """Made-up sketches in one band: 2 is like 1 and 3, which are unlike; 900 and 901 are only like each other."""
+    rng = np.random.default_rng(6)
+    sketches = {i: rng.integers(0, 256, 36, dtype=np.uint8) for i in range(1, 902)}
+    sketches[3] = np.concatenate([sketches[1][:12], sketches[3][12:]])
+    sketches[2] = np.concatenate([sketches[1][:24], sketches[3][24:]])
+    sketches[901] = np.concatenate([sketches[900][:30], sketches[901][30:]])
+    rows = [(i, bytearray(s.tobytes()), [7]) for i, s in sketches.items()]
+    ties = _ties(spark.createDataFrame(rows, "member long, sketch binary, bands array<long>"))
+    assert {(r.node, r.root) for r in connected_components(ties, "hub", "member").collect()} == {
+        (1, 1), (2, 1), (3, 1), (900, 900), (901, 900)}
+
+
 def test_exact_links_in_column_steps():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 60, 40).astype(np.uint64)) for _ in range(40)]

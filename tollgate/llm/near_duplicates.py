@@ -4,9 +4,10 @@
    permutations both the smallest and the largest value of the set are kept, so 144
    evaluations give 288 values.  They are cut into 48 bands of six values.
 2. Documents with equal sets are one class from here on, however many they are.
-3. Classes that share a band are tied to the smallest class there (never to each other, so
-   a band shared by n classes gives n - 1 ties).  Ties whose values agree on less than half
-   of the permutations are dropped; what hangs together is a family.
+3. All classes that share a band are compared by sketches of one bit per value, in blocks
+   of bounded size.  Those whose estimated similarity is at least a half are tied; what
+   hangs together is a family.  No class stands in for others here: two near duplicates may
+   both be unlike any third class of their band, or one of them only.
 4. Inside a family all classes are compared exactly, in blocks of bounded size; links are
    pairs with a Jaccard similarity of at least 0.75.
 5. Connected components of the links are the groups.
@@ -18,10 +19,9 @@ step 4 also finds them when only some third class ties them together.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ from tollgate.session import materialize
 
 BANDS, BAND_VALUES = 48, 6
 PERMUTATIONS = BANDS * BAND_VALUES // 2
-TIE_AGREEMENT = 0.5
+TIE_SIMILARITY = 0.5
 BLOCK_CLASSES = 512
 BROADCAST_MEMBERS = 1_000_000
 MIN_PERCENT = 75
@@ -67,42 +67,37 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _ties(classes: DataFrame) -> DataFrame:
-    """(hub, member) of classes that share a band and agree on half of the permutations."""
+    """(hub, member) of classes that share a band and hang together there by similar sketches."""
     banded = classes.select("member", F.explode("bands").alias("band"))
-    hubs = (banded.groupBy("band").agg(F.min("member").alias("hub"), F.count(F.lit(1)).alias("n"))
-            .filter("n > 1").drop("n"))
-    pairs = banded.join(hubs, "band").filter("hub != member").select("hub", "member").distinct()
-    sketches = classes.select("member", "sketch")
-    return (pairs.join(sketches, "member")
-            .join(sketches.toDF("hub", "hub_sketch"), "hub")
-            .filter(F.pandas_udf(_agreement, "double")("sketch", "hub_sketch") >= TIE_AGREEMENT)
-            .select("hub", "member"))
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    sketched = banded.join(shared, "band").join(classes.select("member", "sketch"), "member")
+    return (_in_blocks(sketched, "band", "member").select("member", "sketch", "pair")
+            .repartition("pair").sortWithinPartitions("pair", "member")
+            .mapInArrow(_by_pair(_tied), "member long, hub long").distinct())
 
 
-def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
-    if not len(a):
-        return pd.Series([], dtype="float64")
-    x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(len(s), -1) for s in (a, b))
-    return pd.Series((x == y).mean(axis=1))
+def _in_blocks(rows: DataFrame, group: str, key: str) -> DataFrame:
+    """Each row once for every ``pair`` of blocks in which it is compared with others of its group.
 
-
-def _links(families: DataFrame, texts: DataFrame) -> DataFrame:
-    """(member, root): classes of a family that hang together by confirmed links within a block.
-
-    A family of more than one block is compared block against block, so that each task
-    holds two blocks at most.
+    ``n`` is the size of the group.  A group of more than one block is compared block against
+    block, so that each task holds two blocks at most.
     """
-    blocks = families.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK_CLASSES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    blocks = F.ceil(F.col("n") / BLOCK_CLASSES).cast("int")
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own))
-    dealt = (families.join(blocks, "root").select("node", "root", own.alias("own"), F.explode(others).alias("other"))
-             .select(F.col("node").alias("doc_id"),
-                     F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("pair")))
+        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
+    return (rows.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64(key), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(others))
+            .withColumn("pair", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))))
+
+
+def _links(families: DataFrame, texts: DataFrame) -> DataFrame:
+    """(member, root): classes of a family that hang together by confirmed links within a block."""
+    sized = families.join(families.groupBy("root").agg(F.count(F.lit(1)).alias("n")), "root")
+    dealt = _in_blocks(sized, "root", "node").select(F.col("node").alias("doc_id"), "pair")
     if families.count() <= BROADCAST_MEMBERS:  # then only the texts of families are shuffled
         dealt = F.broadcast(dealt)
     return (dealt.join(texts, "doc_id").repartition("pair").sortWithinPartitions("pair", "doc_id")
-            .mapInArrow(_confirm, "member long, root long"))
+            .mapInArrow(_by_pair(_confirmed), "member long, root long"))
 
 
 def _hash_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +113,7 @@ def _hash_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 low, high = _min_max(np.concatenate(sets), (np.cumsum(sizes) - sizes)[filled])
                 values = np.concatenate([low, high]).T
                 bands = _band_keys(values)
-                for i, row in zip(filled.tolist(), values.astype(np.uint8)):
+                for i, row in zip(filled.tolist(), np.packbits((values & np.uint64(1)).astype(np.uint8), axis=1)):
                     keys[i], sketches[i] = hashlib.md5(sets[i].tobytes()).digest(), row.tobytes()
             ends = np.concatenate([[0], np.cumsum(sizes > 0) * BANDS]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -143,37 +138,53 @@ def _band_keys(values: np.ndarray) -> np.ndarray:
     return mix(folded + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the texts of each pair of blocks; rows arrive sorted by pair, then doc_id."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        pairs = batch["pair"].to_numpy()
-        if (held[0]["pair"][0].as_py() if held else pairs[0]) != pairs[-1]:
-            cut = int(np.searchsorted(pairs, pairs[-1]))
-            yield from _confirmed([*held, batch.slice(0, cut)])
-            held, batch = [], batch.slice(cut)
-        held.append(batch)
-    if held:
-        yield from _confirmed(held)
-
-
-def _confirmed(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = pa.Table.from_batches(rows)
+def _by_pair(compare: Callable[[pa.Table], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Call ``compare`` on whole pairs of blocks; rows arrive sorted by pair."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            pairs = batch["pair"].to_numpy()
+            if (held[0]["pair"][0].as_py() if held else pairs[0]) != pairs[-1]:
+                cut = int(np.searchsorted(pairs, pairs[-1]))
+                yield from compare(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+                held, batch = [], batch.slice(cut)
+            held.append(batch)
+        if held:
+            yield from compare(pa.Table.from_batches(held))
+    return run
+
+
+def _pair_cuts(table: pa.Table) -> Iterator[tuple[int, int]]:
+    """First row and end of each pair of blocks that has several rows."""
+    pairs = table["pair"].to_numpy()
+    cuts = np.concatenate([[0], np.flatnonzero(np.diff(pairs)) + 1, [len(pairs)]])
+    several = np.flatnonzero(np.diff(cuts) > 1)
+    return zip(cuts[several].tolist(), cuts[several + 1].tolist())
+
+
+def _tied(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    ids = table["member"].to_numpy()
+    bits = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
+    first = np.arange(len(ids))
+    for start, end in _pair_cuts(table):
+        signs = np.unpackbits(bits[start:end], axis=1).astype(np.float32) * 2 - 1
+        if end - start == 2:
+            first[start + 1] -= signs[0] @ signs[1] >= TIE_SIMILARITY * signs.shape[1]
+        else:
+            first[start:end] = start + first_reached(signs @ signs.T >= TIE_SIMILARITY * signs.shape[1])
+    own = np.flatnonzero(ids[first] != ids)
+    yield pa.RecordBatch.from_arrays([pa.array(ids[own]), pa.array(ids[first[own]])], names=["member", "hub"])
+
+
+def _confirmed(table: pa.Table) -> Iterator[pa.RecordBatch]:
     sets = [s for _, data, offsets in slices(table["text"]) for s in shingle_sets(data, offsets)]
-    pairs, ids = table["pair"].to_numpy(), table["doc_id"].to_numpy()
-    cuts = [0, *(np.flatnonzero(np.diff(pairs)) + 1).tolist(), len(pairs)]
-    members, roots = [], []
-    for start, end in zip(cuts[:-1], cuts[1:]):
-        if end - start > 1:
-            group = linked_groups(sets[start:end])
-            own = np.flatnonzero(group != np.arange(end - start))
-            members.append(ids[start + own])
-            roots.append(ids[start + group[own]])
-    if members:
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(members)), pa.array(np.concatenate(roots))],
-                                         names=["member", "root"])
+    ids, first = table["doc_id"].to_numpy(), np.arange(table.num_rows)
+    for start, end in _pair_cuts(table):
+        first[start:end] = start + linked_groups(sets[start:end])
+    own = np.flatnonzero(first != np.arange(len(ids)))
+    yield pa.RecordBatch.from_arrays([pa.array(ids[own]), pa.array(ids[first[own]])], names=["member", "root"])
 
 
 def linked_groups(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
@@ -192,6 +203,12 @@ def linked_groups(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
         common += holds @ holds.T
     linked = 100 * common >= MIN_PERCENT * (sizes[:, None] + sizes - common)
     np.fill_diagonal(linked, True)
+    return first_reached(linked)
+
+
+def first_reached(linked: np.ndarray) -> np.ndarray:
+    """For each row the first one that it can reach; ``linked`` is symmetric and true on its diagonal."""
+    n = len(linked)
     group = np.arange(n)
     while True:
         nearer = np.where(linked, group, n).min(axis=1)
