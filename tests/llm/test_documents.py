@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tollgate.llm import quality, syncmers
 from tollgate.llm.components import connected_components
 from tollgate.llm.mixture import mix_sources
-from tollgate.llm.near_duplicates import _ties, linked_groups, near_duplicates
+from tollgate.llm.near_duplicates import _links, _ties, linked_groups, near_duplicates
 
 DOCS = "doc_id long, text string, source string, score double"
 
@@ -78,6 +78,20 @@ def test_near_duplicates_are_tied_whatever_else_shares_their_band(spark):
         (1, 1), (2, 1), (3, 1), (900, 900), (901, 900)}
 
 
+def test_family_members_are_not_broadcast(spark):
+    families = spark.range(1, 700).select(F.col("id").alias("node"), F.lit(1).cast("long").alias("root"))
+    texts = spark.range(900).select(F.col("id").alias("doc_id"), F.concat(F.lit("a b c d e "), F.col("id") % 2).alias("text"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        links = _links(families, texts)
+        assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+        groups = connected_components(links, "member", "root").groupBy("root").count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(map(tuple, groups)) == [(1, 350), (2, 349)]
+
+
 def test_exact_links_in_column_steps():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 60, 40).astype(np.uint64)) for _ in range(40)]

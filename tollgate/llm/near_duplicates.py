@@ -34,7 +34,6 @@ BANDS, BAND_VALUES = 48, 6
 PERMUTATIONS = BANDS * BAND_VALUES // 2
 TIE_SIMILARITY = 0.5
 BLOCK_CLASSES = 512
-BROADCAST_MEMBERS = 1_000_000
 MIN_PERCENT = 75
 
 _rng = np.random.default_rng(75)
@@ -91,12 +90,16 @@ def _in_blocks(rows: DataFrame, group: str, key: str) -> DataFrame:
 
 
 def _links(families: DataFrame, texts: DataFrame) -> DataFrame:
-    """(member, root): classes of a family that hang together by confirmed links within a block."""
-    sized = families.join(families.groupBy("root").agg(F.count(F.lit(1)).alias("n")), "root")
-    dealt = _in_blocks(sized, "root", "node").select(F.col("node").alias("doc_id"), "pair")
-    if families.count() <= BROADCAST_MEMBERS:  # then only the texts of families are shuffled
-        dealt = F.broadcast(dealt)
-    return (dealt.join(texts, "doc_id").repartition("pair").sortWithinPartitions("pair", "doc_id")
+    """(member, root): classes of a family that hang together by confirmed links within a block.
+
+    The first join keeps only the texts of family members; hashing the members' side, which
+    has no texts, spares it a sort of all texts.
+    """
+    members = (families.join(families.groupBy("root").agg(F.count(F.lit(1)).alias("n")), "root")
+               .select(F.col("node").alias("doc_id"), "root", "n"))
+    theirs = texts.join(members.hint("shuffle_hash"), "doc_id")
+    return (_in_blocks(theirs, "root", "doc_id").select("doc_id", "text", "pair")
+            .repartition("pair").sortWithinPartitions("pair", "doc_id")
             .mapInArrow(_by_pair(_confirmed), "member long, root long"))
 
 
