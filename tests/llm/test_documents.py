@@ -142,7 +142,18 @@ def test_anchors_do_not_depend_on_their_surroundings(spark):
 def test_likeness(spark):
     cases = [([1, 2, 3], [1, 2, 3], 1.0), ([1, 2], [3], 0.0), ([], [], 1.0), ([], [1], 0.0), ([1, 2, 3], [2, 3, 4], 0.5)]
     df = spark.createDataFrame(cases, "a array<long>, b array<long>, want double")
-    assert df.filter(syncmers.likeness(F.col("a"), F.col("b")) != F.col("want")).count() == 0
+    anchors = lambda c: F.transform(c, lambda h, i: F.struct(i.alias("position"), h.alias("hash")))
+    assert df.filter(syncmers.likeness(anchors("a"), anchors("b")) != F.col("want")).count() == 0
+
+
+def test_likeness_sees_a_short_passage_of_long_texts(spark):
+    rng = random.Random(8)
+    passage, *around = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n)) for n in (12, 3000, 3000))
+    df = spark.createDataFrame([(f"{around[0]} {passage}", f"{passage} {around[1]}")], "a string, b string")
+    both = syncmers.with_anchors(syncmers.with_anchors(df, "a", "x"), "b", "y")
+    row = both.select("x", "y", syncmers.likeness(F.col("x"), F.col("y")).alias("likeness")).first()
+    x, y = ({a.hash for a in anchors} for anchors in (row.x, row.y))
+    assert len(x) > 1000 and row.likeness == len(x & y) / len(x | y) > 0
 
 
 def test_quality_on_held_out_texts(spark):

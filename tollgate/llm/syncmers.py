@@ -2,7 +2,8 @@
 
 The letters are words.  Of the hashes of three words in a row, the run is an anchor when the
 smallest lies at its first or last word.  That depends on the three words alone, so a
-passage has the same anchors wherever it stands.
+passage has the same anchors wherever it stands.  All anchors of a text with their positions are
+its fingerprint, so a short passage can be found, and located, in a long text.
 """
 
 from __future__ import annotations
@@ -10,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ANCHORS_KEPT = 64
-
 
 def with_anchors(df: DataFrame, text: str, anchors: str = "anchors") -> DataFrame:
     """Add the anchors of a text as an array of (position, hash), by position in words.
@@ -32,21 +31,10 @@ def _anchor(position: Column, value: Column) -> Column:
     return F.struct(position.cast("int").alias("position"), value.alias("hash"))
 
 
-def sketch(anchors: Column) -> Column:
-    """The smallest distinct anchor hashes: equal for equal texts, comparable for any two."""
-    return F.slice(F.array_sort(F.array_distinct(anchors["hash"])), 1, ANCHORS_KEPT)
-
-
-def fingerprint(hashes: Column) -> Column:
-    """A sketch as text: its hashes in hexadecimal, smallest first."""
-    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")), "")
-
-
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common anchors of two sketches, 0 to 1; exact when all anchors are kept.
+    """Share of common anchor hashes of two texts' anchors, 0 to 1; repeated hashes count once.
 
     Two texts without anchors are alike (1); one with and one without are not (0).
     """
-    lowest = F.slice(F.array_sort(F.array_union(a, b)), 1, ANCHORS_KEPT)
-    return F.coalesce(F.size(F.array_intersect(F.array_intersect(a, b), lowest))
-                      / F.nullif(F.size(lowest), F.lit(0)), F.lit(1.0))
+    a, b = a["hash"], b["hash"]
+    return F.coalesce(F.size(F.array_intersect(a, b)) / F.nullif(F.size(F.array_union(a, b)), F.lit(0)), F.lit(1.0))
