@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tollgate.llm import quality, queries
 from tollgate.llm.mixture import mix_sources
-from tollgate.llm.near_duplicates import near_duplicates
+from tollgate.llm.near_duplicates import without_near_duplicates
 from tollgate.llm.packing import pack_documents
 from tollgate.llm.tokens import tokenizer_definition
 from tollgate.session import materialize
@@ -26,16 +26,15 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one row for each doc_id."""
-    kept = near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept"))).drop("_kept").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near duplicates, and every document without a doc_id."""
+    return without_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and draw documents so that each source comes near its share of the words."""
-    taken = mix_sources(docs).filter("epochs > 0").select(F.col("doc_id").alias("_taken"), F.col("epochs").alias("_epochs"))
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_epochs")))).select(docs.columns))
+    mixed = mix_sources(docs.withColumn("_row", F.struct(*docs.columns)), carried=["_row"])
+    return (mixed.filter("epochs > 0").select("_row", F.explode(F.sequence(F.lit(1), F.col("epochs"))).alias("_copy"))
+            .select("_row.*"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

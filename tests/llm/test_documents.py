@@ -194,3 +194,17 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, sf001, stage):
     for table in (docs, docs.limit(0)):
         out = function(spark, table, sf001)
         assert out.count() >= 0 and (stage == 3 or out.columns == docs.columns)
+
+
+def test_pipeline_keeps_rows_without_an_id_and_rows_that_share_one(spark, sf001):
+    import corpus_pipeline
+
+    text = lambda c: " ".join(c + str(i) for i in range(20))
+    rows = [(None, text("a")), (None, text("b")), (None, text("b")), (7, text("c")), (7, text("c")), (7, text("d")), (4, text("e")),
+            (9, text("e")), (9, text("f"))]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf001)
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(rows[:4] + rows[5:7] + rows[8:])
+    mixed = Counter((r.doc_id, r.text) for r in corpus_pipeline.mix_to_weights(spark, docs, sf001).collect())
+    assert 13 <= sum(mixed.values()) <= 14 and set(mixed) == set(rows)
+    assert all(n <= 2 * rows.count(row) for row, n in mixed.items())

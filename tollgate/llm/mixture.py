@@ -36,7 +36,7 @@ def prose_share(text: Column, words: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, share: float = 1.5,
-                max_epochs: int = 2, seed: int = 17) -> DataFrame:
+                max_epochs: int = 2, seed: int = 17, carried: Sequence[str] = ()) -> DataFrame:
     """One row per document: doc_id, source, size, source_size, target, epochs, taken.
 
     Sizes are in words.  Sources in code point order, null last, take ``weights`` in turn,
@@ -44,12 +44,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, shar
     document is in the mix and ``taken`` its words there.  A source's total differs from
     its target by less than a document.  Documents without words are in the mix as
     often as their source is taken whole.  A document's draw depends on its id and seed
-    alone; rows repeating an id are drawn alike.  Further columns are ignored, and an empty
-    table gives an empty result.
+    alone; rows repeating an id are drawn alike.  Columns named in ``carried`` are added to the
+    result, further ones are ignored, and an empty table gives an empty result.
     """
-    sized = docs.select("doc_id", "source", "text").withColumn("size", word_count(F.col("text")))
+    sized = docs.select("doc_id", "source", "text", *carried).withColumn("size", word_count(F.col("text")))
     unit = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
-    keyed = materialize(sized.select("doc_id", "source", "size", (
+    keyed = materialize(sized.select("doc_id", "source", "size", *carried, (
         -F.log(unit) / prose_share(F.col("text"), F.col("size"))).alias("key")), "keyed")
     sources = source_targets(keyed, weights, share, max_epochs)
     known = keyed.join(F.broadcast(sources).withColumnRenamed("source", "_source"),
@@ -74,7 +74,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, shar
     whole = placed.filter(~last).withColumn("drawn", F.coalesce(F.col("bucket") < F.col("end_bucket"), F.lit(False)))
     epochs = F.col("rounds") + F.col("drawn").cast("long")
     return cut.select(*whole.columns).union(whole).select("doc_id", "source", "size", "source_size", "target", epochs.alias("epochs"),
-                                         (F.col("size") * epochs).alias("taken"))
+                                         (F.col("size") * epochs).alias("taken"), *carried)
 
 
 def source_targets(sized: DataFrame, weights: Sequence[float], share: float, max_epochs: int) -> DataFrame:

@@ -51,17 +51,36 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     a doc_id are judged by their own text; a row without one is never linked.  Further
     columns are ignored, and an empty table gives an empty result.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    hashed = materialize(texts.mapInArrow(
-        _hash_documents, "doc_id long, n_shingles long, set_key binary, sketch binary, bands array<long>"), "hashed")
+    return _judged(docs, id_col, text_col).drop("text_hash")
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, less those that repeat both id and text.
+
+    All rows without an id stay, and so do rows with different texts under one kept id.
+    """
+    kept = (_judged(docs, id_col, text_col).filter("kept and doc_id is not null")
+            .select(F.col("doc_id").alias("_kept"), F.col("text_hash").alias("_kept_text")).distinct())
+    hashed = docs.withColumn("_text", F.xxhash64(F.col(text_col).cast("string")))
+    named = hashed.join(kept, (F.col(id_col).cast("long") == F.col("_kept")) & (F.col("_text") == F.col("_kept_text")))
+    return (named.dropDuplicates([id_col, "_text"]).select(docs.columns)
+            .union(docs.filter(F.col(id_col).cast("long").isNull())))
+
+
+def _judged(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The result of ``near_duplicates`` with a hash of each row's text."""
+    text = F.col(text_col).cast("string")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
+    hashed = materialize(texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        _hash_documents, "doc_id long, text_hash long, n_shingles long, set_key binary, sketch binary, bands array<long>"), "hashed")
     classes = materialize(hashed.filter("set_key is not null and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("member"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")), "classes")
     families = connected_components(_ties(classes), "hub", "member")
     groups = connected_components(_links(families, texts), "member", "root")
     named = (classes.select("set_key", F.col("member").alias("node")).join(groups, "node", "left")
              .select("set_key", F.coalesce("root", "node").alias("component_id")))
-    return (hashed.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return (hashed.select("doc_id", "text_hash", "n_shingles", "set_key").join(named, "set_key", "left")
+            .select("doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
@@ -120,9 +139,9 @@ def _hash_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     keys[i], sketches[i] = hashlib.md5(sets[i].tobytes()).digest(), row.tobytes()
             ends = np.concatenate([[0], np.cumsum(sizes > 0) * BANDS]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(first, len(sets)), pa.array(sizes), pa.array(keys, pa.binary()),
+                [batch["doc_id"].slice(first, len(sets)), batch["text_hash"].slice(first, len(sets)), pa.array(sizes), pa.array(keys, pa.binary()),
                  pa.array(sketches, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.ravel()))],
-                names=["doc_id", "n_shingles", "set_key", "sketch", "bands"])
+                names=["doc_id", "text_hash", "n_shingles", "set_key", "sketch", "bands"])
 
 
 def _min_max(shingles: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
