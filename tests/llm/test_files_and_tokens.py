@@ -11,12 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tollgate.llm import token_records, vector_search
+from tollgate.llm import queries, token_records, vector_search
 from tollgate.llm.chat_format import format_conversations, loss_text, read_turns
 from tollgate.llm.packing import pack_documents
 from tollgate.llm.tokens import encoder, tokenizer_definition
 from tollgate.llm.url_rules import judge_urls
-from tollgate.llm.warc import read_archives, write_archives
+from tollgate.llm.warc import read_archives, records, write_archives
 
 # Texts made up for these tests, with white space, special tokens and letters that tokenizers treat in their own ways.
 TEXTS = [None, "", " ", "a  b\n c  ", "x \x1cy <|endoftext|> z", "É́ ́a Σ σΣ", "don't 's '  s\nA\n\nB.\n.'s!'s", "a²b x² ²., .a",
@@ -145,3 +145,13 @@ def test_rules_and_aliases(spark):
     assert [f[4] for f in found[3:]] == ["block", "block", "block", "block", "allow", "allow", "allow", "allow"]
     assert judge_urls(df, rules).filter("page_id in (4, 5) and host = '' and path = '' and rule is null and verdict = 'allow'").count() == 2
     assert judge_urls(df.limit(0), rules).count() == 0
+
+
+def test_most_archived_pages_are_put_together_from_segments(spark, sf0001, monkeypatch):
+    written = []
+    monkeypatch.setattr(queries, "write_archives", lambda *a, **k: written.append(write_archives(*a, **k)) or written[0])
+    read = queries.archived_pages(spark, sf0001)
+    pages = spark.read.parquet(f"{sf0001}/pages.parquet").select("page_id", F.octet_length("html").cast("long").alias("payload_bytes"))
+    assert read.select("page_id", "payload_bytes").exceptAll(pages).isEmpty() and read.count() == pages.count()
+    numbers = [f.get("warc-segment-number") for r in written[0].collect() for f, _ in records(gzip.open(r.file.removeprefix("file:")))]
+    assert numbers.count("1") > read.count() / 2

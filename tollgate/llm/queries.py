@@ -24,6 +24,7 @@ from tollgate.sources.tables import read_table
 HOST_RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
               ("allow", "com", "/fr/"), ("block", "com", "/de/"))
 HOLDOUT_FOLDS = 5
+PAGE_SEGMENT_BYTES = 1024
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +35,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC archives, read them back, and say what each page's record holds.
 
-    A revisit record has no payload; its size is that of the response it refers to.
+    Segments are shorter than common pages, so most pages are put together again from several
+    records.  A revisit record has no payload; its size is that of the response it refers to.
     """
     page = lambda record: F.regexp_extract(record, r"^urn:page:(-?\d+)", 1).try_cast("long")
-    read = materialize(read_archives(write_archives(read_table(spark, data_dir, "pages"))).select(
+    archives = write_archives(read_table(spark, data_dir, "pages"), segment_bytes=PAGE_SEGMENT_BYTES)
+    read = materialize(read_archives(archives).select(
         page(F.col("record_id")).alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"),
         page(F.col("refers_to")).alias("refers_to")), "records-read")
