@@ -99,21 +99,29 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rounds: i
     return machine
 
 
-def train(documents: DataFrame, labels: DataFrame, max_examples: int = 6000) -> Machine:
-    """Fit on documents (doc_id, text) and labels (doc_id, label); beyond ``max_examples`` labelled
-    documents, on those with the smallest id hashes.
+def labelled_examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """doc_id, text and label of labelled documents in one partition; beyond ``max_examples``, of those
+    with the smallest id hashes.
 
-    The examples are chosen by id first, so only their texts leave the scan.  The bounded
-    sample is learnt from in one task, and only the machine returns.  A document with several
-    labels counts with their mean, and one with several texts with the first in order; rows
-    without a label or an id don't count.  Without any examples every text scores 0.5.
+    The examples are chosen by id first, so only their texts leave the scan.  A document with
+    several labels counts with their mean, and one with several texts with the first in order;
+    rows without a label or an id don't count.
     """
     order = F.xxhash64(F.lit("fit"), "doc_id")
     chosen = (labels.filter("label is not null").groupBy("doc_id").agg(F.avg("label").alias("label"))
               .join(documents.select("doc_id"), "doc_id", "left_semi").orderBy(order, "doc_id").limit(max_examples))
-    examples = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                .groupBy("doc_id").agg(F.min("text").alias("text"), F.first("label").alias("label")))
-    model = examples.orderBy(order, "doc_id").coalesce(1).mapInArrow(
+    return (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id").agg(F.min("text").alias("text"), F.first("label").alias("label"))
+            .orderBy(order, "doc_id").coalesce(1))
+
+
+def train(documents: DataFrame, labels: DataFrame, max_examples: int = 6000) -> Machine:
+    """Fit on documents (doc_id, text) and labels (doc_id, label), as ``labelled_examples`` chooses them.
+
+    The bounded sample is learnt from in one task, and only the machine returns.  Without any
+    examples every text scores 0.5.
+    """
+    model = labelled_examples(documents, labels, max_examples).mapInArrow(
         _fit_rows, "bias double, weights binary, factors binary").collect()
     if not model:
         return Machine(0.0, np.zeros(FEATURES), np.zeros((FEATURES, FACTORS)))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import quality, vector_search
+from tollgate.llm import quality, toxicity, vector_search
+from tollgate.llm.middle import fill_in_middle, original_text
 from tollgate.llm.mixture import mix_sources
 from tollgate.llm.near_duplicates import near_duplicates
 from tollgate.llm.packing import pack_documents
@@ -90,6 +91,34 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("score") >= quality.ACCEPTED).cast("int").alias("predicted"))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.Machine:
+    """Learn toxicity from the labelled documents outside the held-out fold."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    return toxicity.train(read_table(spark, data_dir, "documents"), labels.filter(~toxicity_held_out()))
+
+
+def toxicity_held_out():
+    """One document in four, by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, whether it counts as such, and its worst sentence."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.with_toxicity(documents, toxicity_model(spark, data_dir))
+    return scored.select("doc_id", toxicity_held_out().alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= toxicity.TOXIC).cast("int").alias("predicted"), "worst_part")
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every document in three for fill-in-the-middle training, and rebuild it from the result."""
+    cut = fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return cut.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                      digest(F.col("text")).alias("output_sha256"),
+                      digest(original_text(F.col("text"), F.col("form"))).alias("restored_sha256"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2048 tokens."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"),
