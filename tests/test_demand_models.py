@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from conftest import data_root
 from pyspark.sql import functions as F
@@ -41,6 +42,25 @@ def test_elasticity_of_odd_categories(spark):
     assert demand_models.fit_elasticity(spark.createDataFrame([], DAYS)).count() == 0
 
 
+def test_repricing_at_the_fitted_elasticity(spark, sf001):
+    repriced = demand_models.reprice_at_fitted_elasticity(spark, sf001)
+    assert repriced.count() == load_bookings(spark, sf001, ["category"]).count()
+    fitted = {r.category: r.elasticity for r in demand_models.booking_price_elasticity_fit(spark, sf001).collect()}
+    rows = repriced.join(load_bookings(spark, sf001, ["demand_supply_ratio"]), ["vehicle_id", "date"]).collect()
+    prices = np.linspace(10, 150, 14001)
+    for r in rows[::97]:
+        assert r.elasticity == pytest.approx(fitted[r.category] if fitted[r.category] is not None else -2.0)
+        demand = r.demand_supply_ratio
+        if demand is None or not 0 <= demand < np.inf:
+            assert r.recommended_price is None and r.feasible is None
+            continue
+        sold = demand * (prices / 55) ** r.elasticity
+        revenue = np.where(sold <= 30, prices * sold, -1)
+        assert r.feasible == (revenue.max() >= 0)
+        if r.feasible and demand:
+            assert abs(r.recommended_price - prices[revenue.argmax()]) <= 0.52
+
+
 def test_booking_probability(spark):
     """On the largest tables: the smaller ones hold out too few days to judge a mean."""
     priced = demand_models.booking_probability_pricing(spark, os.path.join(data_root(), "sf0.1"))

@@ -83,3 +83,26 @@ def test_elastic_demand_nulls(spark):
     df = spark.createDataFrame([(2.0, 55.0), (2.0, 0.0), (None, 10.0), (2.0, None)], "d double, p double")
     out = [r[0] for r in df.select(P.elastic_demand(F.col("d"), F.col("p"))).collect()]
     assert out[0] == pytest.approx(2.0) and out[1:] == [None, None, None]
+
+
+def _grid_choice(d, s, e):
+    prices = [10 + i / 50 for i in range(7001)]
+    q = {p: d * (p / 55.0) ** e for p in prices}
+    within = [p for p in prices if q[p] <= s * (1 + 1e-12)]
+    if not within:
+        least = min(q.values())
+        return max(p for p in prices if q[p] <= least * (1 + 1e-12)), False
+    most = max(p * q[p] for p in within)
+    return min(p for p in within if p * q[p] >= most * (1 - 1e-12)), True
+
+
+def test_any_elasticity_matches_a_grid_search(spark):
+    rows = [(d, s, e) for d in (0.0, 0.4, 3.0, 28.0, 90.0) for s in (0.0, 2.0, 30.0) for e in (-3.0, -2.0, -1.0, -0.4, 0.0, 0.7, 2.0)]
+    df = spark.createDataFrame([*rows, (1.0, 30.0, None)], "d double, s double, e double")
+    price, feasible = P.optimal_price(F.col("d"), F.col("s"), F.col("e"))
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in df.select("d", "s", "e", price, feasible).collect()}
+    assert found.pop((1.0, 30.0, None)) == (None, None)
+    for row in rows:
+        price, feasible = _grid_choice(*row)
+        assert found[row][1] == feasible, row
+        assert found[row][0] == pytest.approx(price, abs=0.021), row

@@ -17,5 +17,5 @@ def weekday_monday0(ts: Column) -> Column:
 
 
 def flexible_date(text: Column) -> Column:
-    """A year-month-day date with or without zero padding; null when not a real day."""
-    return F.try_to_date(text, "yyyy-M-d")
+    """A date of a four-digit year, month and day, the last two with or without zero padding; null when not a real day."""
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"), F.try_to_date(text, "yyyy-M-d"))

@@ -4,15 +4,16 @@ Demand at price ``p`` is ``q = D * (p / p0) ** e`` for a demand level ``D``, nom
 price ``p0`` and elasticity ``e``.  A listing wants the price in ``[lower, upper]``
 that maximises revenue ``p * q`` while ``q`` stays within its supply ``S``.
 
-For ``e < 0`` the supply limit means ``p >= pc`` with ``pc = p0 * (D / S) ** (-1 / e)``,
-and revenue is proportional to ``p ** (1 + e)``.  The optimum therefore has a closed
+The price at which demand equals supply is ``pc = p0 * (D / S) ** (-1 / e)``.  Demand falls with
+price for ``e < 0``, so prices from ``pc`` up keep the limit, and rises with it for ``e > 0``, so
+those up to ``pc`` do.  Revenue is proportional to ``p ** (1 + e)``.  The optimum therefore has a closed
 form, evaluated here as plain column arithmetic (no solver, no Python worker):
 
-* ``e <= -1``: revenue falls (or is flat) with price, so take the lowest feasible
-  price ``clamp(pc, lower, upper)``;
-* ``-1 < e < 0``: revenue rises with price, so take ``upper``.
+* ``e <= -1``: revenue falls (or is flat) with price, so take the lowest feasible price;
+* ``e > -1``: revenue rises with price, so take the highest feasible one.
 
-The price is infeasible when ``pc > upper`` (or ``S = 0 < D``); it is then ``upper``.
+If no price within the bounds is feasible, the price with the lowest demand is taken: ``upper`` for
+``e <= 0`` and ``lower`` for ``e > 0``.
 """
 
 from __future__ import annotations
@@ -40,11 +41,10 @@ def modelled_revenue(demand: Column, price: Column, elasticity: float = DEFAULT_
     return price * elastic_demand(demand, price, elasticity, nominal_price)
 
 
-def _critical_price(demand: Column, supply: Column, elasticity: float, nominal_price: float) -> Column:
+def _critical_price(demand: Column, supply: Column, elasticity: Column, nominal_price: float) -> Column:
+    """The price at which demand equals supply; a square root needs no general power."""
     ratio = F.try_divide(demand, supply)
-    exponent = -1.0 / elasticity
-    scaled = F.sqrt(ratio) if exponent == 0.5 else F.pow(ratio, F.lit(exponent))
-    return F.lit(nominal_price) * scaled
+    return F.lit(nominal_price) * F.when(elasticity == -2, F.sqrt(ratio)).otherwise(F.pow(ratio, F.try_divide(F.lit(-1.0), elasticity)))
 
 
 def inputs_valid(demand: Column, supply: Column) -> Column:
@@ -53,30 +53,25 @@ def inputs_valid(demand: Column, supply: Column) -> Column:
     return demand.isNotNull() & supply.isNotNull() & numbers & (demand >= 0) & (supply >= 0)
 
 
-def optimal_price(demand: Column, supply: Column, elasticity: float = DEFAULT_ELASTICITY,
+def optimal_price(demand: Column, supply: Column, elasticity: Column | float = DEFAULT_ELASTICITY,
                   nominal_price: float = DEFAULT_NOMINAL_PRICE, lower: float = PRICE_LOWER,
                   upper: float = PRICE_UPPER) -> tuple[Column, Column]:
     """Unrounded revenue-maximising price and its feasibility, as two columns.
 
-    Both are null when demand or supply is null or negative, or when the model has no
-    interior optimum (``elasticity >= 0``).
+    The elasticity may differ from row to row and have any sign.  Of prices with the same revenue
+    the lowest is taken.  Both columns are null when demand or supply is null, negative or
+    not a number, or the elasticity is null.
     """
-    valid = inputs_valid(demand, supply)
-    if elasticity >= 0:
-        return F.lit(None).cast("double"), F.lit(None).cast("boolean")
-    pc = _critical_price(demand, supply, elasticity, nominal_price)
-    no_supply = (supply == 0) & (demand > 0)
-    infeasible = no_supply | (pc > upper)
-    if elasticity <= -1:
-        interior = F.least(F.greatest(pc, F.lit(lower)), F.lit(upper))
-    else:
-        interior = F.lit(upper)
-    price = (F.when(~valid, F.lit(None).cast("double"))
-             .when(demand == 0, F.lit(lower))
-             .when(infeasible, F.lit(upper))
-             .otherwise(interior))
-    feasible = F.when(valid, (demand == 0) | ~infeasible)
-    return price, feasible
+    e = F.lit(elasticity) if isinstance(elasticity, (int, float)) else elasticity
+    pc = _critical_price(demand, supply, e, nominal_price)
+    short = (supply == 0) & (demand > 0)
+    feasible = ((demand == 0) | F.when(e == 0, demand <= supply).otherwise(~short & F.when(e < 0, pc <= upper).otherwise(pc >= lower)))
+    price = (F.when(demand == 0, F.lit(lower))
+             .when(~feasible, F.when(e <= 0, F.lit(upper)).otherwise(F.lit(lower)))
+             .when(e <= -1, F.greatest(pc, F.lit(lower)))
+             .when(e <= 0, F.lit(upper)).otherwise(F.least(pc, F.lit(upper))))
+    known = inputs_valid(demand, supply) & e.isNotNull()
+    return F.when(known, price), F.when(known, feasible)
 
 
 def round_price(price: Column) -> Column:

@@ -9,9 +9,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.functions.pricing import DEFAULT_NOMINAL_PRICE, PRICE_LOWER, PRICE_UPPER
+from tollgate.functions.pricing import (
+    DEFAULT_ELASTICITY, DEFAULT_NOMINAL_PRICE, PRICE_LOWER, PRICE_UPPER, recommended_price)
 from tollgate.operators import sampling
 from tollgate.plans.bookings import load_bookings
+from tollgate.plans.pricing import ASSUMED_SUPPLY
 from tollgate.session import materialize, new_output_dir
 from tollgate.sources.tables import write_table
 
@@ -72,6 +74,24 @@ def fit_elasticity(bookings: DataFrame, nominal_price: float = DEFAULT_NOMINAL_P
                  (n_booked / modelled).alias("scale")))
 
 
+def reprice_at_fitted_elasticity(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                                 supply: float = ASSUMED_SUPPLY) -> DataFrame:
+    """Reprice every vehicle-day at the elasticity fitted for its category; writes and returns the table.
+
+    A category without a fitted elasticity is priced at the default one.  Days without a finite
+    demand ratio of at least 0 get no price.
+    """
+    bookings = load_bookings(spark, data_dir, ["category", "price", "demand_supply_ratio", "is_booked"])
+    fitted = materialize(fit_elasticity(bookings).select("category", "elasticity"), "elasticity")
+    demand = F.when(F.col("demand_supply_ratio") < float("inf"), F.col("demand_supply_ratio"))
+    price, feasible = recommended_price(demand, F.lit(supply), elasticity=F.col("elasticity"))
+    path = output_dir or new_output_dir(spark, "repriced_at_fitted_elasticity")
+    write_table(bookings.join(fitted, "category", "left").fillna(DEFAULT_ELASTICITY, ["elasticity"]).select(
+        "vehicle_id", "date", "category", "elasticity", F.col("price").alias("listed_price"),
+        price.alias("recommended_price"), feasible.alias("feasible")), path)
+    return spark.read.parquet(path)
+
+
 def booking_price_elasticity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price elasticity of demand per vehicle category, from listed prices and bookings."""
     return fit_elasticity(load_bookings(spark, data_dir, ["category", "price", "demand_supply_ratio", "is_booked"]))

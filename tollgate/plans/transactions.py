@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.functions.dates import weekday_monday0
+from tollgate.functions.jsontext import mark_bare_values, written_value
 from tollgate.operators import profile
 from tollgate.session import local_frame, materialize, new_output_dir
 from tollgate.sources import feed
@@ -231,22 +232,12 @@ def fraud_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # JSON lines to CSV
 
-def _field_text(field: str) -> Column:
-    """The field's JSON value as text; numbers as written, JSON booleans as True/False."""
-    text = F.nullif(F.col("_p")[field], F.lit(""))
-    bare = F.col("value").rlike('"\\Q' + field + '\\E"\\s*:\\s*(true|false)\\s*[,}]')
-    number = F.regexp_extract("value", '"\\Q' + field + '\\E"\\s*:\\s*(-?[0-9][0-9.eE+-]*)\\s*[,}]', 1)
-    return (F.when(number.try_cast("double") == text.try_cast("double"), number)
-            .when(text.isin("true", "false") & bare,
-                   F.when(text == "true", F.lit("True")).otherwise(F.lit("False")))
-            .otherwise(text).alias(field))
-
-
 def lines_to_csv(lines: DataFrame, path: str) -> tuple[list[str], int, int]:
     """Write the object lines as CSV with sorted columns.
 
     Returns the columns, the rows written and the lines skipped.
 
+    Each field holds the JSON value as text: numbers as written, booleans as True and False.
     One pass counts the keys (and the object lines), one pass writes, and a plain row
     count of the input gives the skipped lines.
     """
@@ -255,8 +246,8 @@ def lines_to_csv(lines: DataFrame, path: str) -> tuple[list[str], int, int]:
     objects = sum(r["n_lines"] for r in counts if r["field"] is None)
     skipped = lines.count() - objects
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    rows = (feed.objects(lines, schema, keep=("value",))
-            .select(*[_field_text(f) for f in fields]))
+    marked = lines.withColumn("value", mark_bare_values(F.col("value")))
+    rows = feed.objects(marked, schema, keep=()).select(*[written_value(F.col("_p")[f]).alias(f) for f in fields])
     (rows.write.mode("errorifexists").option("header", True).option("escape", '"')
      .option("quote", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return fields, objects, skipped

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tollgate.functions.jsontext import parse_object
+from tollgate.functions.jsontext import number, parse_object
 
 # The 29 fields of a feed record with their declared types, in the feed's key order.
 FEED_FIELDS = (
@@ -96,7 +96,7 @@ def typed_from_text(staged: DataFrame, struct_col: str = "_p", keep: tuple[str,
         if kind == "boolean":
             value = F.when(F.lower(text) == "true", F.lit(True)).when(F.lower(text) == "false", F.lit(False))
         else:
-            value = text.try_cast(kind)
+            value = number(text) if kind == "double" else text.try_cast(kind)
         cols.append(value.alias(name))
     return staged.select(*cols)
 

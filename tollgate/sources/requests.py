@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.functions.dates import flexible_date
-from tollgate.functions.jsontext import parse_object
+from tollgate.functions.jsontext import number, parse_object
 
 # Fields of a price request payload, in the order clients send them.
 REQUEST_FIELDS = ("date", "tmv", "category_grouped", "demand_supply_ratio", "supply", "price")
@@ -43,11 +43,11 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     return staged.select(
         "request_id", "body", "is_object",
         flexible_date(field("date")).alias("rental_date"),
-        field("tmv").try_cast("double").alias("tmv"),
+        number(field("tmv")).alias("tmv"),
         field("category_grouped").alias("category_grouped"),
-        field("demand_supply_ratio").try_cast("double").alias("demand"),
-        field("supply").try_cast("double").alias("supply"),
-        field("price").try_cast("double").alias("price"),
+        number(field("demand_supply_ratio")).alias("demand"),
+        number(field("supply")).alias("supply"),
+        number(field("price")).alias("price"),
     )
 
 
