@@ -41,15 +41,16 @@ def test_describe_single_and_empty_columns(spark):
     assert rows["y"]["n"] == 0 and rows["y"]["q50"] is None
 
 
-@pytest.mark.parametrize("max_task_rows", [1, 7, 1000])
-def test_exact_quantiles_narrowing_matches_numpy(spark, max_task_rows):
+@pytest.mark.parametrize("accuracy", [20, 200, 10000])
+def test_exact_quantiles_match_numpy(spark, accuracy):
     rng = random.Random(7)
     # skewed values with one hot value holding a third of the rows
-    values = [round(rng.lognormvariate(0, 2), 2) for _ in range(600)] + [3.0] * 300
+    values = [round(rng.lognormvariate(0, 2), 2) for _ in range(6000)] + [3.0] * 3000
     groups = [("a" if i % 3 else "b", v) for i, v in enumerate(values)]
     df = spark.createDataFrame(groups, "g string, v double")
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    out = quantiles.exact_quantiles(df, ["g"], "v", probs, max_task_rows=max_task_rows, bins=4).collect()
+    out = quantiles.exact_quantiles(df, ["g"], "v", probs, accuracy=accuracy).collect()
+    assert len(out) == 2 * len(probs)
     for r in out:
         vals = np.array([v for g, v in groups if g == r["g"]])
         assert r["value"] == pytest.approx(float(np.quantile(vals, r["p"])), rel=1e-12, abs=1e-12)
@@ -105,11 +106,11 @@ def test_top_k_breaks_ties(spark):
 @given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]),
                           st.one_of(st.floats(-1e6, 1e6, allow_nan=False), st.sampled_from([0.0, 1.5, -2.0]))),
                 min_size=1, max_size=120),
-       st.integers(1, 50), st.integers(2, 9))
-def test_exact_quantiles_property(spark, rows, max_task_rows, bins):
+       st.integers(10, 10000))
+def test_exact_quantiles_property(spark, rows, accuracy):
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    out = quantiles.exact_quantiles(df, ["g"], "v", probs, max_task_rows=max_task_rows, bins=bins).collect()
+    out = quantiles.exact_quantiles(df, ["g"], "v", probs, accuracy=accuracy).collect()
     for r in out:
         vals = np.array([v for g, v in rows if g == r["g"]])
         assert r["value"] == pytest.approx(float(np.quantile(vals, r["p"])), rel=1e-9, abs=1e-9)

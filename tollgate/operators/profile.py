@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollgate.operators.quantiles import exact_quantiles
+from tollgate.operators.quantiles import ACCURACY, exact_quantiles, pivots
 from tollgate.session import local_frame
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -69,30 +69,26 @@ def to_long(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> D
     return cast.unpivot(list(ids), list(columns), "column_name", "value")
 
 
-def describe(df: DataFrame, columns: Sequence[str], **quantile_options) -> DataFrame:
+def describe(df: DataFrame, columns: Sequence[str], accuracy: int = ACCURACY) -> DataFrame:
     """Summary statistics per column, nulls skipped.
 
     n, mean, sample std (null when n < 2), min, interpolated quartiles, max.  A column
-    without values has n 0 and nulls.
+    without values has n 0 and nulls.  ``df`` is read twice, so a costly one should be written first.
     """
-    long = to_long(df, columns)
-    stats_df = long.groupBy("column_name").agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
-    stats = stats_df.collect()
-    q = exact_quantiles(long, ["column_name"], "value", QUARTILES, stats=stats, **quantile_options)
-    quart = q.groupBy("column_name").agg(*[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name)
-                                           for p, name in zip(QUARTILES, ("q25", "q50", "q75"))])
-    spark = df.sparkSession
-    missing = set(columns) - {r["column_name"] for r in stats}
-    rows = [tuple(r) for r in stats] + [(c, 0, None, None, None, None) for c in missing]
-    stats_small = local_frame(spark, rows, stats_df.schema)
-    order = {c: i for i, c in enumerate(columns)}
-    result = stats_small.join(quart, "column_name", "left").select(
-        "column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max")
-    ordering = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(order[c]))])
-    return result.orderBy(ordering[F.col("column_name")])
+    def summary(c: str) -> Column:
+        v = F.col(f"`{c}`").cast("double")
+        return F.struct(F.lit(c).alias("column_name"), F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+                        F.min(v).alias("min"), F.max(v).alias("max"), pivots(v, QUARTILES, accuracy).alias("pivots"))
+
+    totals = df.agg(F.array(*[summary(c) for c in columns]).alias("all")).select(F.inline("all"))
+    stats = totals.collect()
+    quartiles = (exact_quantiles(to_long(df, columns), ["column_name"], "value", QUARTILES, stats=stats)
+                 .groupBy("column_name").agg(*[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name)
+                                               for p, name in zip(QUARTILES, ("q25", "q50", "q75"))]))
+    listed = local_frame(df.sparkSession, [tuple(r) for r in stats], totals.schema)
+    place = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
+    return (listed.join(quartiles, "column_name", "left").orderBy(place)
+            .select("column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max"))
 
 
 def equal_width_bins(df: DataFrame, column: str, bins: int = 100) -> tuple[DataFrame, float, float, float]:

@@ -3,165 +3,86 @@
 ``exact_quantiles`` returns the linearly interpolated quantile at position
 ``(n - 1) * p`` of the sorted values, the definition ``describe`` uses.  Spark's exact
 ``percentile`` aggregate would merge every distinct value of a group into one task, so
-for large groups this operator narrows down instead:
-
-1. count, min and max per group (one partial aggregation);
-2. while the interval that holds a wanted rank has more than ``max_task_rows`` values,
-   split it into ``bins`` equal-width buckets, count each bucket in one pass and keep
-   only the buckets that hold wanted ranks (a bucket whose min equals its max resolves
-   its ranks at once, so a hot value that holds a third of all rows costs nothing);
-3. rank the values left in each small interval with a window and pick the wanted ranks.
-
-Only per-bucket counts and the wanted values reach the driver.  The number of groups is
-expected to be modest (columns of a table, categories); per-entity profiles whose
-groups are bounded by construction use Spark's ``percentile`` instead.
+this operator takes two passes, however the values are distributed:
+
+1. a bounded sketch per group gives two pivots around each wanted rank;
+2. values between the pivots are counted one by one and all others per gap between pivots.
+   Running counts then say which value has a wanted rank.
+
+About six values in ``accuracy`` lie between the pivots of a rank, so little is shuffled
+and sorted; a value that holds a third of all rows is one counted value.  The number of
+groups is expected to be modest (columns of a table, categories), since one row per group passes
+through the driver; per-entity profiles whose groups are bounded by construction use Spark's
+``percentile`` instead.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.session import local_frame
 
-MAX_BROADCAST_INTERVALS = 200_000
-
-
-def _key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[f"_k_{k}"])
-        cond = c if cond is None else cond & c
-    return cond
+ACCURACY = 10_000
+MAX_BROADCAST_GROUPS = 200_000
 
 
-def _interval_frame(spark, base: DataFrame, keys: Sequence[str], intervals: list[dict]) -> DataFrame:
-    key_fields = [T.StructField(f"_k_{k}", base.schema[k].dataType) for k in keys]
-    schema = T.StructType(key_fields + [
-        T.StructField("_iid", T.LongType()),
-        T.StructField("_lo", T.DoubleType()),
-        T.StructField("_hi", T.DoubleType()),
-        T.StructField("_w", T.DoubleType()),
-    ])
-    rows = [tuple(iv["key"]) + (iv["iid"], iv["lo"], iv["hi"], iv["w"]) for iv in intervals]
-    frame = local_frame(spark, rows, schema)
-    if len(rows) <= MAX_BROADCAST_INTERVALS:
-        frame = F.broadcast(frame)
-    return frame
+def pivots(value: Column, probs: Sequence[float], accuracy: int = ACCURACY) -> Column:
+    """An aggregate: values a little below and above each quantile, all the lower ones first.
 
-
-def _rows_in(base: DataFrame, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cond = _key_condition(base, frame, keys) if keys else F.lit(True)
-    cond = cond & (base["_v"] >= frame["_lo"]) & (base["_v"] <= frame["_hi"])
-    return base.join(frame, cond, "inner")
+    The sketch is at most one rank in ``accuracy`` off; three are left on either side.
+    """
+    around = [min(max(p + side * 3 / accuracy, 0.0), 1.0) for side in (-1, 1) for p in probs]
+    return F.percentile_approx(value, F.array(*[F.lit(p) for p in around]), accuracy)
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    stats: list | None = None, max_task_rows: int = 2_000_000,
-                    bins: int = 256, max_rounds: int = 64) -> DataFrame:
+                    stats: list | None = None, accuracy: int = ACCURACY) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``keys``.
 
     Returns ``keys..., p, value``; ``value`` is null for a group without non-null values.
-    ``stats`` may pass precomputed rows holding the keys and ``n``, ``min``, ``max``.
+    ``stats`` may pass the first pass's rows: the keys, ``n`` and ``pivots``.
     """
-    spark = df.sparkSession
-    keys = list(keys)
+    spark, keys, probs = df.sparkSession, list(keys), [float(p) for p in probs]
     base = df.select(*keys, F.col(value).cast("double").alias("_v"))
     if stats is None:
-        stats = base.groupBy(*keys).agg(F.count("_v").alias("n"), F.min("_v").alias("min"),
-                                        F.max("_v").alias("max")).collect()
-
-    resolved: dict[tuple[int, int], float] = {}
-    targets = []
-    intervals: list[dict] = []
-    next_iid = 0
-    for gid, row in enumerate(stats):
-        key = tuple(row[k] for k in keys)
-        n = row["n"]
-        for p in probs:
-            if n == 0:
-                targets.append((key, p, gid, None, None, 0.0))
-                continue
-            pos = (n - 1) * p
-            r0 = int(math.floor(pos))
-            r1 = min(r0 + 1, n - 1)
-            targets.append((key, p, gid, r0, r1, pos - r0))
-        if n == 0:
-            continue
-        ranks = {r for t in targets if t[2] == gid for r in (t[3], t[4])}
-        if row["min"] == row["max"]:
-            for r in ranks:
-                resolved[(gid, r)] = row["min"]
-            continue
-        intervals.append(dict(gid=gid, key=key, iid=next_iid, lo=row["min"], hi=row["max"],
-                              offset=0, count=n, ranks=ranks, w=0.0))
-        next_iid += 1
-
-    rounds = 0
-    while rounds < max_rounds and any(iv["count"] > max_task_rows for iv in intervals):
-        rounds += 1
-        big = [iv for iv in intervals if iv["count"] > max_task_rows]
-        small = [iv for iv in intervals if iv["count"] <= max_task_rows]
-        for iv in big:
-            iv["w"] = (iv["hi"] - iv["lo"]) / bins
-        frame = _interval_frame(spark, base, keys, big)
-        bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")), F.lit(bins - 1)).cast("int")
-        hist = (_rows_in(base, frame, keys)
-                .groupBy("_iid", bucket.alias("_b"))
-                .agg(F.count("*").alias("c"), F.min("_v").alias("bmin"), F.max("_v").alias("bmax"))
-                .collect())
-        by_iid: dict[int, list] = {}
-        for h in hist:
-            by_iid.setdefault(h["_iid"], []).append(h)
-        refined = []
-        for iv in big:
-            buckets = sorted(by_iid.get(iv["iid"], []), key=lambda h: h["_b"])
-            children: dict[int, dict] = {}
-            cum = 0
-            for h in buckets:
-                wanted = {r for r in iv["ranks"] if cum <= r - iv["offset"] < cum + h["c"]}
-                if wanted:
-                    if h["bmin"] == h["bmax"]:
-                        for r in wanted:
-                            resolved[(iv["gid"], r)] = h["bmin"]
-                    else:
-                        children[h["_b"]] = dict(gid=iv["gid"], key=iv["key"], iid=next_iid,
-                                                 lo=h["bmin"], hi=h["bmax"], offset=iv["offset"] + cum,
-                                                 count=h["c"], ranks=wanted, w=0.0)
-                        next_iid += 1
-                cum += h["c"]
-            refined.extend(children.values())
-        intervals = small + refined
-
-    if intervals:
-        frame = _interval_frame(spark, base, keys, intervals)
-        wanted_rows = [(iv["iid"], r - iv["offset"] + 1) for iv in intervals for r in iv["ranks"]]
-        wanted_schema = T.StructType([T.StructField("_iid", T.LongType()), T.StructField("_local", T.LongType())])
-        wanted = F.broadcast(local_frame(spark, wanted_rows, wanted_schema))
-        local = F.row_number().over(Window.partitionBy("_iid").orderBy("_v"))
-        picked = (_rows_in(base, frame, keys)
-                  .select("_iid", "_v", local.alias("_local"))
-                  .join(wanted, ["_iid", "_local"])
-                  .collect())
-        info = {iv["iid"]: iv for iv in intervals}
-        for row in picked:
-            iv = info[row["_iid"]]
-            resolved[(iv["gid"], iv["offset"] + row["_local"] - 1)] = row["_v"]
-
-    out_rows = []
-    for key, p, gid, r0, r1, frac in targets:
-        if r0 is None:
-            out_rows.append(key + (float(p), None))
-            continue
-        v0, v1 = resolved[(gid, r0)], resolved[(gid, r1)]
-        out_rows.append(key + (float(p), v0 if frac == 0 else v0 + (v1 - v0) * frac))
-    schema = T.StructType([T.StructField(k, base.schema[k].dataType) for k in keys]
-                          + [T.StructField("p", T.DoubleType()), T.StructField("value", T.DoubleType())])
-    return local_frame(spark, out_rows, schema)
+        stats = base.groupBy(*keys).agg(F.count("_v").alias("n"), pivots(F.col("_v"), probs, accuracy).alias("pivots")).collect()
+    groups = local_frame(spark, [(*[r[k] for k in keys], r["n"], r["pivots"]) for r in stats], T.StructType(
+        [*[T.StructField(f"_k{i}", base.schema[k].dataType) for i, k in enumerate(keys)],
+         T.StructField("_n", T.LongType()), T.StructField("_pivots", T.ArrayType(T.DoubleType()))]))
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same = same & base[k].eqNullSafe(groups[f"_k{i}"])
+    joined = base.join(F.broadcast(groups) if len(stats) <= MAX_BROADCAST_GROUPS else groups, same)
+
+    v, low = F.col("_v"), lambda i: F.get("_pivots", F.lit(i))
+    near = F.lit(False)
+    for i in range(len(probs)):
+        near = near | ((v >= low(i)) & (v <= low(i + len(probs))))
+    near = F.coalesce(near, F.lit(False))
+    passed = F.array_max(F.filter(F.slice("_pivots", len(probs) + 1, len(probs)), lambda pivot: pivot < v))
+    counted = joined.groupBy(*keys, "_n", (~near).alias("_gap"), F.when(near, v).otherwise(passed).alias("_at")).agg(
+        F.count("_v").alias("_c"), F.min("_v").alias("_first"), F.max("_v").alias("_last"))
+    order = Window.partitionBy(*keys).orderBy(F.col("_at").asc_nulls_first(), "_gap")
+    before = F.coalesce(F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = counted.withColumn("_before", before)
+
+    # The next value behind a pivot starts a gap, and the last one before a pivot ends one.
+    rank = F.col("_rank")
+    found = (F.when(rank == F.col("_before"), F.col("_first"))
+             .when(rank == F.col("_before") + F.col("_c") - 1, F.col("_last")).when(~F.col("_gap"), F.col("_at")))
+    place = lambda p: (F.greatest(F.col("_n") - 1, F.lit(0))) * F.lit(p)
+    wanted = F.array(*[F.struct(F.lit(p).alias("p"), (F.floor(place(p)) + up).alias("_rank"), F.lit(up).alias("_up"),
+                                (place(p) - F.floor(place(p))).alias("_part")) for p in probs for up in (0, 1)])
+    held = F.filter(wanted, lambda w: (F.col("_n") == 0) | ((w["_rank"] >= F.col("_before")) & (w["_rank"] < F.col("_before") + F.col("_c"))))
+    picked = placed.select("*", F.inline(held)).groupBy(*keys, "p").agg(
+        F.max(F.when(F.col("_up") == 0, found)).alias("_a"), F.max(F.when(F.col("_up") == 1, found)).alias("_b"),
+        F.first("_part").alias("_part"))
+    between = F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_part")
+    return picked.select(*keys, "p", F.when(F.col("_part") == 0, F.col("_a")).otherwise(between).alias("value"))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgate.operators import calendar, profile, quantiles, ranking
-from tollgate.session import new_output_dir
+from tollgate.session import materialize, new_output_dir
 from tollgate.sources.tables import BOOKING_HISTORY, read_table, write_table
 
 BOOKING_COLUMNS = ["vehicle_id", "date", "tmv", "category", "demand_supply_ratio", "price",
@@ -98,7 +98,7 @@ def demand_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_curve_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of the price axis and the bookings axis of the demand curve."""
-    curve = demand_curve(spark, data_dir)
+    curve = materialize(demand_curve(spark, data_dir), "demand_curve")
     stats = profile.describe(curve, ["price", "bookings"])
     return stats.withColumnRenamed("column_name", "axis")
 
@@ -208,7 +208,7 @@ _DESCRIBED = ["tmv", "demand_supply_ratio", "price", "is_booked"]
 
 def describe_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of market value, demand ratio, price and booking flag."""
-    return profile.describe(load_bookings(spark, data_dir, _DESCRIBED), _DESCRIBED)
+    return profile.describe(materialize(load_bookings(spark, data_dir, _DESCRIBED), "described_bookings"), _DESCRIBED)
 
 
 def booking_rate_by_price_bin(spark: SparkSession, data_dir: str, width: float = 10.0) -> DataFrame:
