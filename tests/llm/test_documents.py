@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tollgate.llm import quality, syncmers
 from tollgate.llm.components import connected_components
 from tollgate.llm.mixture import mix_sources
-from tollgate.llm.near_duplicates import _links, _ties, linked_groups, near_duplicates
+from tollgate.llm.near_duplicates import _links, _ties, linked_groups, near_duplicates, without_near_duplicates
 
 DOCS = "doc_id long, text string, source string, score double"
 
@@ -65,6 +65,17 @@ def test_near_duplicates_of_repeated_rows_and_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_one_by_one(spark):
+    rare, other = " ".join(f"rare{i}" for i in range(40)), " ".join(f"other{i}" for i in range(40))
+    rows = [(5, rare, "x"), (5, other, "y"), (2, rare + " end", "z"), (None, rare, "n"), (5, other, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _text string")
+    found = {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
+    assert found == {(5, 36, 2, False), (5, 36, 5, True), (2, 37, 2, True), (None, 36, None, True)}
+    kept = without_near_duplicates(docs.withColumn("text_hash", F.lit("own")))
+    assert kept.columns == ["doc_id", "text", "_text", "text_hash"]
+    assert sorted(r._text + r.text_hash for r in kept.collect()) == ["nown", "yown", "zown"]
+
+
 def test_near_duplicates_are_tied_whatever_else_shares_their_band(spark):
     """Made-up sketches in one band: 2 is like 1 and 3, which are unlike; 900 and 901 are only like each other."""
     rng = np.random.default_rng(6)
@@ -84,7 +95,8 @@ def test_family_members_are_not_broadcast(spark):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        links = _links(families, texts)
+        hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+        links = _links(families, hashed.withColumn("member", F.col("doc_id")), hashed)
         assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
         groups = connected_components(links, "member", "root").groupBy("root").count().collect()
     finally:
@@ -130,6 +142,31 @@ def test_mix_comes_near_its_targets(spark):
     assert mix_sources(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_empty_texts_are_never_drawn(spark):
+    """Made-up sources of which one is mostly empty texts: none of them is taken more often than its source."""
+    rows = [(i, "" if i % 4 else "word " * (i % 40 + 1), "ab"[i % 3 == 0], None) for i in range(400)]
+    found = mix_sources(spark.createDataFrame(rows, DOCS)).collect()
+    whole = {r.source: r.target // r.source_size for r in found}
+    assert all(r.epochs == whole[r.source] <= 2 for r in found if r.size == 0)
+
+
+def closed_runs(text):
+    """Positions where the smallest of three word hashes isn't in the middle alone, from hashes that Spark gives."""
+    return {i for i in range(len(text) - 2) if text[i + 1] >= min(text[i], text[i + 2])}
+
+
+@pytest.mark.parametrize("text, n", [("鲁迅的原名是周树人他出生在浙江绍兴一九三六年在上海去世", 27), ("one two three four one two five six seven", 9),
+                                     ("カタカナ mixed ひらがな words ไทย", 13)])
+def test_anchors_equal_a_plain_version(spark, text, n):
+    df = spark.createDataFrame([(text, "kept")], "text string, _words string")
+    row = (syncmers.with_anchors(df, "text").withColumn("letters", F.transform(syncmers.letters(F.col("text")), lambda w: F.xxhash64(w)))
+           .withColumn("written", syncmers.fingerprint(F.col("anchors"))).first())
+    assert len(row.letters) == n and row._words == "kept"
+    assert {a.position for a in row.anchors} == closed_runs(row.letters) and len(row.anchors) > n / 3
+    assert row.written.split() == [f"{a.position}:{a.hash % 2 ** 64:X}" for a in row.anchors]
+    assert syncmers.with_anchors(df.limit(0), "text").count() == 0
+
+
 def test_anchors_do_not_depend_on_their_surroundings(spark):
     rng = random.Random(3)
     passage, *around = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(30)) for _ in range(3))

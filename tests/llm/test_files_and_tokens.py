@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tollgate.llm import queries, token_records, vector_search
+from tollgate.llm import queries, token_records, tokens, vector_search
 from tollgate.llm.chat_format import format_conversations, loss_text, read_turns
 from tollgate.llm.packing import pack_documents
 from tollgate.llm.tokens import encoder, tokenizer_definition
@@ -155,3 +155,21 @@ def test_most_archived_pages_are_put_together_from_segments(spark, sf0001, monke
     assert read.select("page_id", "payload_bytes").exceptAll(pages).isEmpty() and read.count() == pages.count()
     numbers = [f.get("warc-segment-number") for r in written[0].collect() for f, _ in records(gzip.open(r.file.removeprefix("file:")))]
     assert numbers.count("1") > read.count() / 2
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_equal_the_tokenizers_for_letters_that_change_in_lower_case(name):
+    rng = random.Random(12)
+    signs = ["a", "B", "é", "İ", "ß", "ſ", "K", "ŉ", "ǰ", "ﬁ", " ", "  ", "\n", ".", ",", ";", "'s", "23", "́", "漢", "Ω", "word", "The"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 12))) for _ in range(5000)] + ["İ.", "sİ,"]
+    encoder = tokens.Encoder(tokens.tokenizer_definition(name))
+    found = [np.frombuffer(ids, np.uint32).tolist() for ids in encoder.encode(texts)]
+    assert found == [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_ids_stay_the_same_when_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 50)
+    encoder = tokens.Encoder(tokens.tokenizer_definition("byte_bpe_50k.json"))
+    texts = [" ".join(f"w{i % 97}rd, th{'e' * (i % 5)}  x" for i in range(at, at + 40)) for at in range(0, 2000, 10)]
+    for text in texts:
+        assert np.frombuffer(encoder.encode([text])[0], np.uint32).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids

@@ -72,7 +72,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, shar
            .withColumn("nearest", F.row_number().over(at_end.orderBy(F.col("miss").asc_nulls_last(), *order)) == 1)
            .withColumn("drawn", F.col("fits") | (F.col("nearest") & (F.col("miss") < F.col("gap")))))
     whole = placed.filter(~last).withColumn("drawn", F.coalesce(F.col("bucket") < F.col("end_bucket"), F.lit(False)))
-    epochs = F.col("rounds") + F.col("drawn").cast("long")
+    epochs = F.col("rounds") + (F.col("drawn") & (F.col("size") > 0)).cast("long")
     return cut.select(*whole.columns).union(whole).select("doc_id", "source", "size", "source_size", "target", epochs.alias("epochs"),
                                          (F.col("size") * epochs).alias("taken"), *carried)
 

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.llm.components import connected_components
+from tollgate.llm.storage import unused_name
 from tollgate.llm.words import mix, shingle_sets, slices
 from tollgate.session import materialize
 
@@ -61,26 +62,33 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     """
     kept = (_judged(docs, id_col, text_col).filter("kept and doc_id is not null")
             .select(F.col("doc_id").alias("_kept"), F.col("text_hash").alias("_kept_text")).distinct())
-    hashed = docs.withColumn("_text", F.xxhash64(F.col(text_col).cast("string")))
-    named = hashed.join(kept, (F.col(id_col).cast("long") == F.col("_kept")) & (F.col("_text") == F.col("_kept_text")))
-    return (named.dropDuplicates([id_col, "_text"]).select(docs.columns)
-            .union(docs.filter(F.col(id_col).cast("long").isNull())))
+    mark = unused_name(docs, "text_hash")
+    hashed = docs.withColumn(mark, F.xxhash64(F.col(text_col).cast("string")))
+    named = hashed.join(kept, (hashed[id_col].cast("long") == kept["_kept"]) & (hashed[mark] == kept["_kept_text"]), "left_semi")
+    return named.dropDuplicates([id_col, mark]).drop(mark).union(docs.filter(F.col(id_col).cast("long").isNull()))
 
 
 def _judged(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The result of ``near_duplicates`` with a hash of each row's text."""
+    """The result of ``near_duplicates`` with a hash of each row's text.
+
+    A class of equal sets is known by a hash of its set, not by a doc_id, since different texts may share one.
+    """
     text = F.col(text_col).cast("string")
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
-    hashed = materialize(texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    hashed = materialize(texts.mapInArrow(
         _hash_documents, "doc_id long, text_hash long, n_shingles long, set_key binary, sketch binary, bands array<long>"), "hashed")
-    classes = materialize(hashed.filter("set_key is not null and doc_id is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("member"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")), "classes")
+    classes = materialize(
+        hashed.filter("set_key is not null and doc_id is not null").groupBy("set_key").agg(
+            F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands"))
+        .select("set_key", F.xxhash64("set_key").alias("member"), "first.*", "sketch", "bands"), "classes")
     families = connected_components(_ties(classes), "hub", "member")
-    groups = connected_components(_links(families, texts), "member", "root")
-    named = (classes.select("set_key", F.col("member").alias("node")).join(groups, "node", "left")
-             .select("set_key", F.coalesce("root", "node").alias("component_id")))
+    groups = connected_components(_links(families, classes, texts), "member", "root").withColumnRenamed("node", "member")
+    least = classes.join(groups, "member").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    named = (classes.select("set_key", "member", "doc_id").join(groups.join(least, "root"), "member", "left")
+             .select("set_key", F.coalesce("component_id", "doc_id").alias("component_id")))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (hashed.select("doc_id", "text_hash", "n_shingles", "set_key").join(named, "set_key", "left")
-            .select("doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+            .select("doc_id", "text_hash", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
@@ -108,17 +116,17 @@ def _in_blocks(rows: DataFrame, group: str, key: str) -> DataFrame:
             .withColumn("pair", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))))
 
 
-def _links(families: DataFrame, texts: DataFrame) -> DataFrame:
+def _links(families: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """(member, root): classes of a family that hang together by confirmed links within a block.
 
-    The first join keeps only the texts of family members; hashing the members' side, which
+    The join with the texts keeps one of each family member; hashing the members' side, which
     has no texts, spares it a sort of all texts.
     """
-    members = (families.join(families.groupBy("root").agg(F.count(F.lit(1)).alias("n")), "root")
-               .select(F.col("node").alias("doc_id"), "root", "n"))
-    theirs = texts.join(members.hint("shuffle_hash"), "doc_id")
-    return (_in_blocks(theirs, "root", "doc_id").select("doc_id", "text", "pair")
-            .repartition("pair").sortWithinPartitions("pair", "doc_id")
+    members = (families.join(families.groupBy("root").agg(F.count(F.lit(1)).alias("n")), "root").withColumnRenamed("node", "member")
+               .join(classes.select("member", "doc_id", "text_hash"), "member"))
+    theirs = texts.join(members.hint("shuffle_hash"), ["doc_id", "text_hash"])
+    return (_in_blocks(theirs, "root", "member").select("member", "text", "pair")
+            .repartition("pair").sortWithinPartitions("pair", "member")
             .mapInArrow(_by_pair(_confirmed), "member long, root long"))
 
 
@@ -202,7 +210,7 @@ def _tied(table: pa.Table) -> Iterator[pa.RecordBatch]:
 
 def _confirmed(table: pa.Table) -> Iterator[pa.RecordBatch]:
     sets = [s for _, data, offsets in slices(table["text"]) for s in shingle_sets(data, offsets)]
-    ids, first = table["doc_id"].to_numpy(), np.arange(table.num_rows)
+    ids, first = table["member"].to_numpy(), np.arange(table.num_rows)
     for start, end in _pair_cuts(table):
         first[start:end] = start + linked_groups(sets[start:end])
     own = np.flatnonzero(first != np.arange(len(ids)))

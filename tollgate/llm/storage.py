@@ -1,10 +1,11 @@
-"""Binary files on whatever file system the shared folder lies, written and read by tasks."""
+"""Binary files on whatever file system the shared folder lies, written and read by tasks, and free column names."""
 
 from __future__ import annotations
 
 import re
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 
 def resolve(uri: str) -> tuple[fs.FileSystem, str]:
@@ -16,3 +17,11 @@ def resolve(uri: str) -> tuple[fs.FileSystem, str]:
 def make_folder(uri: str) -> None:
     system, path = resolve(uri)
     system.create_dir(path, recursive=True)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, behind as many underscores as it takes not to be a column of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -2,7 +2,8 @@
 
 The tokenizers in use never join characters across a border from a non-space character to a
 space, so a text can be cut there and each word encoded once per worker and remembered.
-Words are cut further between letters and plain punctuation, which is a border too.
+Words are cut further between Latin letters and plain punctuation, which is a border too.  It isn't
+behind all letters: some leave a combining mark when they become lower-case.
 """
 
 from __future__ import annotations
@@ -11,13 +12,14 @@ import hashlib
 import os
 import re
 from array import array
+from collections.abc import Iterator
 
 from tokenizers import Tokenizer
 
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 _WORD_BORDER = re.compile(r"(?<=\S) ")
 _INNER_BORDER = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,;:!?*#$%&\n])|(?<=\S\n)(?=[A-Za-z])")
-_LATIN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_LATIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _loaded: dict[str, Encoder] = {}
 
 
@@ -40,6 +42,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.spelling = {code: self._spelled(chr(code)) for code in range(256) if chr(code).isalpha()}
         self.spelling[32] = self._spelled(" a")[:-1]
+        self.older: dict[str, bytes | None] = {}
         self._forget()
 
     def _spelled(self, text: str) -> str:
@@ -49,13 +52,13 @@ class Encoder:
         return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
     def _forget(self) -> None:
-        self.first: dict[str, bytes | None] = {"": b""}
-        self.later: dict[str, bytes | None] = {}
-        self.parts: dict[str, bytes] = {}
+        """Set all known words aside; those still in use are taken up again."""
+        self.first, self.later, self.parts = {"": b""}, {}, {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids, without special tokens, as little-endian unsigned 32-bit integers."""
         if len(self.later) > REMEMBERED:
+            self.older = self.later
             self._forget()
         words = [text.split(" ") if text else [""] for text in texts]
         first = [w.pop(0) for w in words]
@@ -78,27 +81,40 @@ class Encoder:
 
     def _learn(self, known: dict[str, bytes | None], words: set[str], lead: str) -> None:
         """Encode new words, which stand behind ``lead``; those before a run of white space become None."""
-        spaced = {word for word in words if not word or word[-1].isspace()}
-        known.update(dict.fromkeys(spaced))
-        words, cut = words - spaced, []
+        if lead and self.older:
+            again = words & self.older.keys()
+            known.update((word, self.older[word]) for word in again)
+            words -= again
+        bodies = {word.rstrip(".,") for word in words}
+        bodies = [body for body in bodies if body not in known and _LATIN.fullmatch(body)]
+        known.update(zip(bodies, self._encode_plain(bodies, lead)))
+        other = []
         for word in words:
-            body = word.rstrip(".,")
-            if not body.isalpha():
-                cut.append(_INNER_BORDER.split(lead + word))
-            elif len(body) < len(word):
-                cut.append((lead + body, word[len(body):]))
-            else:
-                cut.append((lead + body,))
-        self._encode_parts({part for parts in cut for part in parts}.difference(self.parts))
-        for word, parts in zip(words, cut):
-            known[word] = self.parts[parts[0]] if len(parts) == 1 else b"".join([self.parts[p] for p in parts])
+            if word not in known:
+                body = word.rstrip(".,")
+                start = known.get(body) if body and _LATIN.fullmatch(body) else None
+                if start is None:
+                    other.append(word)
+                else:
+                    known[word] = start + self._tail(word[len(body):])
+        cut = [_INNER_BORDER.split(lead + word) if word and not word[-1].isspace() else None for word in other]
+        self._encode_parts({part for parts in cut if parts for part in parts}.difference(self.parts))
+        for word, parts in zip(other, cut):
+            known[word] = parts and b"".join([self.parts[part] for part in parts])
+
+    def _tail(self, signs: str) -> bytes:
+        if signs not in self.parts:
+            self._encode_parts({signs})
+        return self.parts[signs]
+
+    def _encode_plain(self, words: list[str], lead: str) -> Iterator[bytes]:
+        """Latin words behind ``lead`` go to the vocabulary's model directly."""
+        tokenize = self.tokenizer.model.tokenize
+        spelled = ("\n" + lead).join(["", *words]).translate(self.spelling).split("\n")[1:]
+        return (array("I", [token.id for token in tokenize(word)]).tobytes() for word in spelled)
 
     def _encode_parts(self, parts: set[str]) -> None:
-        """Plain Latin words go to the vocabulary's model directly, all others through the whole tokenizer."""
-        plain = [part for part in parts if _LATIN.fullmatch(part)]
-        tokenize = self.tokenizer.model.tokenize
-        for part, spelled in zip(plain, "\n".join(plain).translate(self.spelling).split("\n")):
-            self.parts[part] = array("I", [token.id for token in tokenize(spelled)]).tobytes()
-        others = list(parts.difference(plain))
-        for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+        """Whatever isn't a plain word goes through the whole tokenizer."""
+        listed = list(parts)
+        for part, found in zip(listed, self.tokenizer.encode_batch_fast(listed, add_special_tokens=False)):
             self.parts[part] = array("I", found.ids).tobytes()

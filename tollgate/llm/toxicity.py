@@ -225,8 +225,7 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 3, of_toxic: int = 3,
     if not words or toxic.all() or not toxic.any():
         return Machine(np.zeros(0, np.int64), np.zeros(0, np.float32), 0.0, 4.0 if len(toxic) and toxic.all() else -4.0)
     space = Nystroem(list(words))
-    data, starts, _ = letters(*_joined(texts))
-    first, end, of_text = sentences(data, starts)
+    data, first, end, of_text = _read(texts)
     owner = np.repeat(np.arange(len(texts)), np.diff(of_text))
     table = np.zeros(1 << CODE_BITS, np.float32)
     norm = np.sqrt(np.diag(space.kernel))
@@ -252,6 +251,21 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 3, of_toxic: int = 3,
     return Machine(space.runs.astype(np.int64), table[space.runs], *calibrated(values, toxic[worded]))
 
 
+def _read(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts as the kernel reads them and their sentences, put together from slices of bounded size."""
+    parts, firsts, ends, of_text = [], [], [], [np.zeros(1, np.int64)]
+    size = count = 0
+    for _, data, offsets in slices(pa.array(texts, pa.large_string())):
+        part, starts, _ = letters(data, offsets)
+        first, end, own = sentences(part, starts)
+        parts.append(part)
+        firsts.append(first + size)
+        ends.append(end + size)
+        of_text.append(own[1:] + count)
+        size, count = size + len(part), count + len(first)
+    return np.concatenate(parts), np.concatenate(firsts), np.concatenate(ends), np.concatenate(of_text)
+
+
 def _joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     parts = [text.encode() for text in texts]
     return np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)])
