@@ -14,6 +14,7 @@ from tollgate.llm import quality, queries
 from tollgate.llm.mixture import mix_sources
 from tollgate.llm.near_duplicates import without_near_duplicates
 from tollgate.llm.packing import pack_documents
+from tollgate.llm.storage import unused_name
 from tollgate.llm.tokens import tokenizer_definition
 from tollgate.session import materialize
 from tollgate.sources.tables import read_table
@@ -21,8 +22,9 @@ from tollgate.sources.tables import read_table
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
-    scored = quality.score(docs.withColumnRenamed("score", "_score"), queries.quality_model(spark, data_dir))
-    return scored.filter(F.col("score") >= quality.ACCEPTED).drop("score").withColumnRenamed("_score", "score")
+    aside = unused_name(docs, "own_score")
+    scored = quality.score(docs.withColumnRenamed("score", aside), queries.quality_model(spark, data_dir))
+    return scored.filter(F.col("score") >= quality.ACCEPTED).drop("score").withColumnRenamed(aside, "score")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
