@@ -12,14 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+# Thai and Lao; Myanmar; Khmer; Hiragana and Katakana; Han.
+UNSPACED = (r"\u0E00-\u0EFF" r"\u1000-\u109F" r"\u1780-\u17FF" r"\u3040-\u30FF"
+            r"\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}")
 
 
 def letters(text: Column) -> Column:
     """The words of a text, or its single characters where words aren't parted by spaces."""
     words = F.filter(F.split(text, r"\s+"), lambda w: w != "")
     mixed = F.regexp_extract_all(text, F.lit(rf"([{UNSPACED}]|[^\s{UNSPACED}]+)"), F.lit(1))
-    return F.when(text.rlike(f"[{UNSPACED}]"), mixed).otherwise(words)
+    return F.when(text.rlike(r"[\u0E00-\x{10FFFF}]"), mixed).otherwise(words)
 
 
 def with_anchors(df: DataFrame, text: str, anchors: str = "anchors") -> DataFrame:
