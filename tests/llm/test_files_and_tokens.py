@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -61,6 +62,15 @@ def test_words_encode_like_whole_texts(name):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+def test_slices_of_a_column_encode_like_lists():
+    encoder = tokens.Encoder(tokenizer_definition("word_bpe_49k.json"))
+    texts = ["left out", None, "", *TEXTS, "the end. the  end.\n the end., ", None]
+    column = pa.array(texts, pa.string())
+    for first, size in ((1, len(texts)), (3, 4), (1, 2), (5, 0)):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(column.slice(first, size))]
+        assert found == [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts[first:first + size]]
+
+
 def test_checksums_and_damaged_records():
     # Check values of CRC-32C from its public specification.
     known = {bytes(32): 0x8A9136AA, b"\xff" * 32: 0x62A8AB43, bytes(range(32)): 0x46DD794E, b"123456789": 0xE3069283}

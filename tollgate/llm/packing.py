@@ -10,6 +10,7 @@ task is cut into sequences whose lengths are powers of two, which need no paddin
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.llm.tokens import encoder
+from tollgate.llm.tokens import TEXTS_AT_ONCE, encoder
 
 STOCK = 1024
 LEAST_PIECE = 16
@@ -46,15 +47,18 @@ def _packer(definition: str, end_id: int, limits: np.ndarray) -> Callable[[Itera
         encode, end = encoder(definition), np.array([end_id], "<u4")
         stock = Stock(limits, TaskContext.get().partitionId() << 40)
         for batch in batches:
-            for first in range(0, batch.num_rows, STOCK // 4):
-                part = batch.slice(first, STOCK // 4)
-                prompts, texts = (encode.encode(part[c].to_pylist()) for c in ("prompt", "text"))
-                for doc, lead, body in zip(part["doc_id"].to_pylist(), prompts, texts):
-                    stock.add(doc, np.concatenate([np.frombuffer(lead + body, "<u4"), end]), len(lead) // 4)
-                stock.pack(STOCK)
-                yield from stock.taken()
+            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(first, TEXTS_AT_ONCE)
+                prompts, texts = (encode.encode(part[c]) for c in ("prompt", "text"))
+                encoded = zip(part["doc_id"].to_pylist(), prompts, texts)
+                while some := list(islice(encoded, STOCK // 4)):
+                    for doc, lead, body in some:
+                        stock.add(doc, np.concatenate([np.frombuffer(lead + body, "<u4"), end]), len(lead) // 4)
+                    stock.pack(STOCK)
+                    yield from stock.taken()
         stock.pack(0)
         yield from stock.taken()
+        pa.default_memory_pool().release_unused()
     return pack
 
 

@@ -12,14 +12,18 @@ import hashlib
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-REMEMBERED = 400_000
+REMEMBERED = 150_000
+TEXTS_AT_ONCE = 1024
 _WORD_BORDER = re.compile(r"(?<=\S) ")
 _INNER_BORDER = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,;:!?*#$%&\n])|(?<=\S\n)(?=[A-Za-z])")
-_LATIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)")
 _loaded: dict[str, Encoder] = {}
 
 
@@ -37,6 +41,10 @@ def encoder(definition: str) -> Encoder:
     return _loaded[key]
 
 
+def _listed(words: pa.Array) -> list[str]:
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
 class Encoder:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
@@ -55,21 +63,34 @@ class Encoder:
         """Set all known words aside; those still in use are taken up again."""
         self.first, self.later, self.parts = {"": b""}, {}, {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids, without special tokens, as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
+        """Each text's ids, without special tokens, as little-endian unsigned 32-bit integers.
+
+        Words are looked up once per call, however often they occur, so many texts at once take less time.
+        """
         if len(self.later) > REMEMBERED:
             self.older = self.later
             self._forget()
-        words = [text.split(" ") if text else [""] for text in texts]
-        first = [w.pop(0) for w in words]
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        split = pc.split_pattern(texts, " ")
+        words, bounds = split.flatten(), split.offsets.to_numpy() - split.offsets[0].as_py()
+        starts = np.zeros(len(words), bool)
+        starts[bounds[:-1]] = True
+        distinct = pc.if_else(pa.array(starts), None, words).dictionary_encode()
+        first, later = _listed(words.take(pa.array(bounds[:-1]))), _listed(distinct.dictionary)
         self._learn(self.first, set(first).difference(self.first), "")
-        self._learn(self.later, set().union(*words).difference(self.later), " ")
-        out = []
-        for text, start, rest in zip(texts, first, words):
-            try:
-                out.append(self.first[start] + b"".join(map(self.later.__getitem__, rest)))
-            except TypeError:
-                out.append(self._spaced(text))
+        self._learn(self.later, [word for word in later if word not in self.later], " ")
+        known = pa.array([*map(self.later.__getitem__, later), *map(self.first.__getitem__, first)], pa.large_binary())
+        at = pc.fill_null(distinct.indices, 0).to_numpy().astype(np.int64)
+        at[bounds[:-1]] = len(later) + np.arange(len(first))
+        ids = known.take(pa.array(at))
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[bounds].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        out = [bytes(data[start:end]) for start, end in zip(ends, ends[1:])]
+        if ids.null_count:
+            for i in np.unique(np.searchsorted(bounds, np.flatnonzero(ids.is_null()), "right") - 1).tolist():
+                out[i] = self._spaced(texts[i].as_py())
         return out
 
     def _spaced(self, text: str) -> bytes:
@@ -79,24 +100,24 @@ class Encoder:
         self._encode_parts(set(parts).difference(self.parts))
         return b"".join([self.parts[part] for part in parts])
 
-    def _learn(self, known: dict[str, bytes | None], words: set[str], lead: str) -> None:
+    def _learn(self, known: dict[str, bytes | None], words: Collection[str], lead: str) -> None:
         """Encode new words, which stand behind ``lead``; those before a run of white space become None."""
         if lead and self.older:
-            again = words & self.older.keys()
-            known.update((word, self.older[word]) for word in again)
-            words -= again
-        bodies = {word.rstrip(".,") for word in words}
-        bodies = [body for body in bodies if body not in known and _LATIN.fullmatch(body)]
-        known.update(zip(bodies, self._encode_plain(bodies, lead)))
-        other = []
+            known.update((word, self.older[word]) for word in words if word in self.older)
+            words = [word for word in words if word not in known]
+        bodies, ended, other = set(), [], []
         for word in words:
-            if word not in known:
-                body = word.rstrip(".,")
-                start = known.get(body) if body and _LATIN.fullmatch(body) else None
-                if start is None:
-                    other.append(word)
-                else:
-                    known[word] = start + self._tail(word[len(body):])
+            if match := _PLAIN.fullmatch(word):
+                bodies.add(match[1])
+                if match[2]:
+                    ended.append(word)
+            else:
+                other.append(word)
+        new = list(bodies.difference(known))
+        known.update(zip(new, self._encode_plain(new, lead)))
+        for word in ended:
+            body = word.rstrip(".,")
+            known[word] = known[body] + self._tail(word[len(body):])
         cut = [_INNER_BORDER.split(lead + word) if word and not word[-1].isspace() else None for word in other]
         self._encode_parts({part for parts in cut if parts for part in parts}.difference(self.parts))
         for word, parts in zip(other, cut):
