@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgate.llm.storage import make_folder, resolve
-from tollgate.llm.tokens import encoder
+from tollgate.llm.tokens import TEXTS_AT_ONCE, encoder
 from tollgate.session import delete_at_exit, materialize, new_output_dir
 
 DOCUMENTS_AT_ONCE = 512
@@ -65,13 +65,13 @@ def _writer(folder: str, definition: str, end_id: int) -> Callable[[Iterator[pa.
         end = np.array([end_id], "<u4").tobytes()
         system, root = resolve(folder)
         name, position, start = f"{uuid.uuid4().hex}.tfrecord", 0, 0
-        rows = (batch.slice(i, DOCUMENTS_AT_ONCE) for batch in batches for i in range(0, batch.num_rows, DOCUMENTS_AT_ONCE))
+        rows = (batch.slice(i, TEXTS_AT_ONCE) for batch in batches for i in range(0, batch.num_rows, TEXTS_AT_ONCE))
         part = next(rows, None)
         if part is None:
             return
         with system.open_output_stream(f"{root}/{name}") as out:
             while part is not None:
-                ids = [np.frombuffer(x + end, "<u4").astype(f"<u{width}") for x in encode.encode(part["text"].to_pylist())]
+                ids = [np.frombuffer(x + end, "<u4").astype(f"<u{width}") for x in encode.encode(part["text"])]
                 framed = frame([x.tobytes() for x in ids])
                 out.write(b"".join(framed))
                 counts, sizes = np.array([len(x) for x in ids]), np.array([len(x) for x in framed])
@@ -82,6 +82,7 @@ def _writer(folder: str, definition: str, end_id: int) -> Callable[[Iterator[pa.
                      pa.array([width] * n, pa.int32())],
                     names=["doc_id", "file", "position", "bytes", "n_tokens", "start", "width"])
                 position, start, part = position + int(sizes.sum()), start + int(counts.sum()), next(rows, None)
+        pa.default_memory_pool().release_unused()
     return write
 
 
